@@ -249,21 +249,29 @@ REJECTED_PAYROLL_ROWS = (
 PROFILE_SHAPE = f"WITH {STAGED_CTE} SELECT count(*) AS rows, CAST(16 AS INTEGER) AS columns FROM staged"
 
 
+_INT = r"[+-]?\d+"
+
+
 def _type_of(c: str) -> str:
     t = _trim_ws(c)
 
     def ok(cond: str) -> str:
         return f"coalesce(bool_and({t} IS NULL OR ({cond})), true)"
 
+    is_int = f"regexp_full_match({t}, '{_INT}')"
     return (
         f"SELECT '{c}' AS column_name, CASE WHEN count({t}) = 0 THEN 'string' "
-        rf"WHEN {ok(f'regexp_full_match({t}, {chr(39)}[+-]?\d+{chr(39)}) AND TRY_CAST({t} AS INTEGER) IS NOT NULL')} THEN 'int' "
-        rf"WHEN {ok(f'regexp_full_match({t}, {chr(39)}[+-]?\d+{chr(39)}) AND TRY_CAST({t} AS BIGINT) IS NOT NULL')} THEN 'bigint' "
-        f"WHEN {ok(f'regexp_full_match({t}, {chr(39)}{_SCI}{chr(39)})')} THEN 'double' "
+        f"WHEN {ok(f'{is_int} AND TRY_CAST({t} AS INTEGER) IS NOT NULL')} THEN 'int' "
+        f"WHEN {ok(f'{is_int} AND TRY_CAST({t} AS BIGINT) IS NOT NULL')} THEN 'bigint' "
+        f"WHEN {ok(f'regexp_full_match({t}, {_q(_SCI)})')} THEN 'double' "
         "ELSE 'string' END AS inferred_type FROM staged"
     )
 
 
+def _q(text: str) -> str:
+    return "'" + text + "'"
+
+
 PROFILE_TYPES = f"WITH {STAGED_CTE} " + " UNION ALL ".join(_type_of(c) for c in PAYLOAD_COLUMNS)
 
 _PCT = "CASE WHEN count(*) > 0 THEN CAST(((2000 * count_if({c} IS NULL) + count(*)) // (2 * count(*))) AS DOUBLE) / 10 END"

@@ -17,7 +17,9 @@ from ledgerloom.operators.aggregation import pivot_matrix, star_aggregate, top_k
 from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.schema import AGENCY, LOCATION, TIME, TITLE
 
-PAYROLL = F.col("regular_gross_paid") + F.col("total_ot_paid") + F.col("total_other_pay")
+def payroll_amount():
+    """Regular gross plus overtime plus other pay of a fact row (exact decimal)."""
+    return F.col("regular_gross_paid") + F.col("total_ot_paid") + F.col("total_other_pay")
 
 
 def _double(name: str, alias: str | None = None):
@@ -27,7 +29,7 @@ def _double(name: str, alias: str | None = None):
 def yearly_payroll_trend(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """(fiscal_year, yearly_payroll): regular gross + overtime + other pay per year, ascending."""
     agg = star_aggregate(fact, [(TIME, dim_time)], {"fiscal_year": F.col("fiscal_year")},
-                         sums={"yearly_payroll": PAYROLL})
+                         sums={"yearly_payroll": payroll_amount()})
     return agg.select("fiscal_year", _double("yearly_payroll")).orderBy(F.col("fiscal_year").asc_nulls_last())
 
 

@@ -29,8 +29,6 @@ def read_extract_csv(
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", mode)
     )
     raw = reader.csv(paths)
