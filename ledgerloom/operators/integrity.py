@@ -21,19 +21,14 @@ def audit_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
         k = d.id_column
         per_key = fact.groupBy(k).agg(F.count(F.lit(1)).alias("n"))
         ids = dims[d.table].select(F.col(d.id_column).alias("__id")).distinct()
-        orphans = per_key.where(F.col(k).isNotNull()).join(ids, F.col(k) == F.col("__id"), "left_anti")
-        nulls = per_key.where(F.col(k).isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("null_rows"))
-        orph = orphans.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
-        )
+        matched = per_key.join(ids, F.col(k) == F.col("__id"), "left")
+        orphan = F.col(k).isNotNull() & F.col("__id").isNull()
         frames.append(
-            nulls.crossJoin(orph).select(
-                F.lit(k).alias("fact_column"),
-                F.lit(d.table).alias("dimension"),
-                F.col("null_rows").cast("bigint"),
-                F.col("orphan_rows").cast("bigint"),
-                F.col("orphan_keys").cast("bigint"),
-            )
+            matched.agg(
+                F.coalesce(F.sum(F.when(F.col(k).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count_if(orphan).cast("bigint").alias("orphan_keys"),
+            ).select(F.lit(k).alias("fact_column"), F.lit(d.table).alias("dimension"), "null_rows", "orphan_rows", "orphan_keys")
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
 

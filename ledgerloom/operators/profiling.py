@@ -100,14 +100,26 @@ def profile_duplicates(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS)
     return per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
-def profile_parse_quality(staged: DataFrame, column: str = "base_salary") -> DataFrame:
-    """(column_name, valid, bad, nulls) of a money column; the three add up to the row count."""
+def money_stats(staged: DataFrame, column: str = "base_salary") -> DataFrame:
+    """One aggregate of a money column: valid, bad and null counts and valid-value statistics."""
     c = F.col(column)
+    v = F.when(is_money(c), parse_money(c))
     return staged.agg(
         F.count_if(is_money(c)).alias("valid"),
         F.count_if(c.isNotNull() & ~is_money(c)).alias("bad"),
         F.count_if(c.isNull()).alias("nulls"),
-    ).select(F.lit(column).alias("column_name"), "valid", "bad", "nulls")
+        F.sum(v).alias("s"),
+        F.count(v).alias("n"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+    ).withColumn(
+        "avg_value", F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n"), 2)).otherwise(F.lit(0)).cast("double")
+    )
+
+
+def profile_parse_quality(staged: DataFrame, column: str = "base_salary") -> DataFrame:
+    """(column_name, valid, bad, nulls) of a money column; the three add up to the row count."""
+    return money_stats(staged, column).select(F.lit(column).alias("column_name"), "valid", "bad", "nulls")
 
 
 def profile_numeric(staged: DataFrame, column: str = "base_salary") -> DataFrame:
@@ -116,10 +128,7 @@ def profile_numeric(staged: DataFrame, column: str = "base_salary") -> DataFrame
     The mean is rounded half away from zero to cents, and is 0 with no valid value; min and
     max are then null.
     """
-    v = F.when(is_money(F.col(column)), parse_money(F.col(column)))
-    stats = staged.agg(F.sum(v).alias("s"), F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    avg = F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n"), 2)).otherwise(F.lit(0))
-    return stats.select(avg.cast("double").alias("avg_value"), F.col("lo").alias("min_value"), F.col("hi").alias("max_value"))
+    return money_stats(staged, column).select("avg_value", "min_value", "max_value")
 
 
 def profile_cardinality(staged: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -197,7 +206,7 @@ def profile_report(staged: DataFrame, money_column: str = "base_salary") -> Data
     )
     dups = _report_rows(profile_duplicates(staged), [("duplicates", None, "duplicate_rows", c("duplicate_rows"))])
     salary = _report_rows(
-        profile_parse_quality(staged, money_column).crossJoin(profile_numeric(staged, money_column)),
+        money_stats(staged, money_column),
         [
             ("salary", money_column, "valid", c("valid")),
             ("salary", money_column, "bad", c("bad")),

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.schema import TABLE_SCHEMAS
 from ledgerloom.sources.tables import conform
 
 MANIFEST = "_manifest"
@@ -115,23 +116,32 @@ class Warehouse:
         """
         location = self.new_location(name)
         df.write.mode("errorifexists").partitionBy(column).parquet(location)
-        values = [r[0] for r in self.spark.read.parquet(location).select(column).distinct().collect()]
+        listed = self.spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else self.spark.read
+        values = [r[0] for r in listed.parquet(location).select(column).distinct().collect()]
         return partition_parts(location, column, values)
 
 
 def read_parts(spark: SparkSession, name: str, parts: list[Part]) -> DataFrame:
-    """Read a table's parts; partitions of one base folder are read in a single scan."""
+    """Read a table's parts; partitions of one base folder are read in a single scan.
+
+    Tables with a declared schema are read with it, so folders written from empty results
+    (no data files) read as empty tables instead of failing schema inference.
+    """
+    schema = TABLE_SCHEMAS.get(name)
     if not parts:
-        raise KeyError(f"table {name!r} has no data")
+        if schema is None:
+            raise KeyError(f"table {name!r} has no data")
+        return spark.createDataFrame([], schema)
     groups: dict[str | None, list[str]] = {}
     for p in parts:
         groups.setdefault(p.base, []).append(p.path)
     frames = []
     for base, paths in groups.items():
+        reader = spark.read if schema is None else spark.read.schema(schema)
         if base is None:
-            frames.extend(conform(spark.read.parquet(path), name) for path in paths)
+            frames.extend(conform(reader.parquet(path), name) for path in paths)
         else:
-            frames.append(conform(spark.read.option("basePath", base).parquet(*paths), name))
+            frames.append(conform(reader.option("basePath", base).parquet(*paths), name))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

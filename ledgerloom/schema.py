@@ -225,7 +225,17 @@ PAYROLL_ID_ORDER = [
 ]
 
 WAREHOUSE_TABLES = ["fact_payroll", "dim_agency", "dim_title", "dim_location", "dim_time", "dim_employee"]
-TABLE_SCHEMAS = dict(DIMENSION_SCHEMAS, fact_payroll=FACT_SCHEMA, payroll_raw=RAW_SCHEMA, staging_payroll=RAW_SCHEMA)
+LOADED_EXTRACTS_SCHEMA = T.StructType(
+    [T.StructField(SRC_FILE, T.StringType()), T.StructField(RECEIVED_AT, T.TimestampNTZType())]
+)
+TABLE_SCHEMAS = dict(
+    DIMENSION_SCHEMAS,
+    fact_payroll=FACT_SCHEMA,
+    payroll_raw=RAW_SCHEMA,
+    staging_payroll=RAW_SCHEMA,
+    cleaned_records=CLEAN_SCHEMA,
+    loaded_extracts=LOADED_EXTRACTS_SCHEMA,
+)
 TABLE_IDS = {
     "fact_payroll": "payroll_id",
     "dim_agency": "agency_id",
