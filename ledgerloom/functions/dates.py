@@ -28,11 +28,21 @@ def parse_date(
     ``07/04/2010``, ``7/4/2010`` and ``2010-07-04`` -> 2010-07-04;
     ``02/30/2015``, ``13/45/2010`` and ``12/31/9999`` -> null.
     """
+    return date_in_range(date_candidates(c, formats), earliest, latest)
+
+
+def date_candidates(c: Column, formats=DATE_FORMATS) -> Column:
+    """The date the text spells in the first matching format, before the range check."""
     parsed = None
     for shape, pattern in formats:
         candidate = F.when(c.rlike(shape), F.try_to_date(c, pattern))
         parsed = candidate if parsed is None else F.coalesce(parsed, candidate)
-    return F.when(parsed.between(F.lit(earliest), F.lit(latest)), parsed)
+    return parsed
+
+
+def date_in_range(d: Column, earliest: dt.date = EARLIEST_DATE, latest: dt.date = LATEST_DATE) -> Column:
+    """``d`` when it lies in the accepted range, else null."""
+    return F.when(d.between(F.lit(earliest), F.lit(latest)), d)
 
 
 def date_key(c: Column) -> Column:

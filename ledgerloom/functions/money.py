@@ -19,14 +19,18 @@ def is_money(c: Column) -> Column:
     return is_decimal_text(money_text(c), exponent=True)
 
 
+def money_from_text(s: Column, dtype=MONEY_TYPE) -> Column:
+    """Money from text already stripped by ``money_text``; null when it is not a number."""
+    return F.when(is_decimal_text(s, exponent=True), s.try_cast(dtype))
+
+
 def parse_money(c: Column, dtype=MONEY_TYPE) -> Column:
     """Parse a money cell to a decimal, rounded half-up to cents; null when it does not parse.
 
     ``$1,234.50`` -> 1234.50, ``$-5`` and ``-$5`` -> -5, ``1e3`` -> 1000;
     ``(5.00)``, ``$``, ``nan``, ``inf`` and ``12d`` -> null.
     """
-    s = money_text(c)
-    return F.when(is_decimal_text(s, exponent=True), s.try_cast(dtype))
+    return money_from_text(money_text(c), dtype)
 
 
 def clean_money(c: Column, default: float = 0) -> Column:

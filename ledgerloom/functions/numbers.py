@@ -12,9 +12,13 @@ SCIENTIFIC_PATTERN = DECIMAL_PATTERN + r"([eE][+-]?\d+)?"
 INTEGER_PATTERN = r"[+-]?\d+"
 
 
+# White space trimmed from numbers: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(c: Column) -> Column:
-    """Remove leading and trailing white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feeds)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c: Column, exponent: bool = True) -> Column:
@@ -28,18 +32,26 @@ def is_integer_text(c: Column) -> Column:
     return c.rlike(f"^{INTEGER_PATTERN}$")
 
 
-def parse_hours(c: Column, default: float = 0.0) -> Column:
-    """Hours worked: a trimmed decimal number with optional sign, otherwise ``default``.
+def hours_from_text(s: Column, default: float = 0.0) -> Column:
+    """Hours from already trimmed text: a decimal number with optional sign, else ``default``.
 
     Negative zero is normalised to zero so that equal hours compare equal everywhere.
     """
-    s = trim_space(c)
     value = F.when(is_decimal_text(s, exponent=False), s.try_cast("double"))
     return F.coalesce(value, F.lit(default)) + F.lit(0.0)
 
 
-def parse_fiscal_year(c: Column) -> Column:
-    """Fiscal year as int: a trimmed integer, also accepted with a trailing ``.0``; else null."""
-    s = trim_space(c)
+def parse_hours(c: Column, default: float = 0.0) -> Column:
+    """Hours worked: a trimmed decimal number with optional sign, otherwise ``default``."""
+    return hours_from_text(trim_space(c), default)
+
+
+def year_from_text(s: Column) -> Column:
+    """Fiscal year from already trimmed text: an integer, also with a trailing ``.0``; else null."""
     digits = F.regexp_extract(s, rf"^({INTEGER_PATTERN})(\.0)?$", 1)
     return F.when(digits != "", digits.try_cast("int"))
+
+
+def parse_fiscal_year(c: Column) -> Column:
+    """Fiscal year as int: a trimmed integer, also accepted with a trailing ``.0``; else null."""
+    return year_from_text(trim_space(c))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.money import clean_money, is_money, parse_money
-from ledgerloom.functions.numbers import parse_fiscal_year, parse_hours
+from ledgerloom.functions.dates import date_candidates, date_in_range, parse_date
+from ledgerloom.functions.money import clean_money, money_from_text, money_text, parse_money
+from ledgerloom.functions.numbers import hours_from_text, parse_fiscal_year, parse_hours, trim_space, year_from_text
 from ledgerloom.functions.text import fill_text
 from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.schema import (
     CLEAN_COLUMNS,
     COMPENSATION_TYPE,
     FILLED_TEXT_COLUMNS,
+    MONEY_TYPE,
     HOURS_COLUMNS,
     LANDING_COLUMNS,
     MIN_BASE_SALARY,
@@ -25,8 +26,42 @@ from ledgerloom.schema import (
 )
 
 
+def _trimmed_text() -> dict[str, Column]:
+    """First pass: each text trimmed (and money stripped of ``$`` and ``,``) exactly once."""
+    out: dict[str, Column] = {}
+    for name in RECORD_FIELDS:
+        c = F.col(name)
+        if name in MONEY_COLUMNS:
+            out[name] = money_text(c)
+        elif name in HOURS_COLUMNS or name == "fiscal_year":
+            out[name] = trim_space(c)
+        else:
+            out[name] = c
+    return out
+
+
+def _parsed() -> dict[str, Column]:
+    """Second pass: parse the trimmed texts (dates get their range check in a third pass)."""
+    out: dict[str, Column] = {}
+    for name in RECORD_FIELDS:
+        c = F.col(name)
+        if name == "fiscal_year":
+            out[name] = year_from_text(c)
+        elif name == "agency_start_date":
+            out[name] = date_candidates(c)
+        elif name in MONEY_COLUMNS:
+            out[name] = F.coalesce(money_from_text(c), F.lit(0).cast(MONEY_TYPE))
+        elif name in HOURS_COLUMNS:
+            out[name] = hours_from_text(c)
+        elif name in FILLED_TEXT_COLUMNS:
+            out[name] = fill_text(c)
+        else:
+            out[name] = c
+    return out
+
+
 def typed_fields() -> dict[str, Column]:
-    """Cleaning rule of each of the 15 record fields, applied to staged (token-free) text."""
+    """Cleaning rule of each of the 15 record fields as one Column each (for ad-hoc use)."""
     rules: dict[str, Column] = {}
     for name in RECORD_FIELDS:
         c = F.col(name)
@@ -46,9 +81,17 @@ def typed_fields() -> dict[str, Column]:
 
 
 def type_records(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed 15-field records, one per staged row (no dedup, no filter); ``keep`` adds columns."""
-    rules = typed_fields()
-    return staged.select(*(keep or []), *[rules[n].alias(n) for n in RECORD_FIELDS])
+    """Typed 15-field records, one per staged row (no dedup, no filter); ``keep`` adds columns.
+
+    The rules run as three narrow projections so that every trimmed text and parsed date is
+    computed once and reused, instead of being re-derived inside each condition.
+    """
+    keep = keep or []
+    trimmed = _trimmed_text()
+    first = staged.select(*keep, *[trimmed[n].alias(n) for n in RECORD_FIELDS])
+    parsed = _parsed()
+    second = first.select(*keep, *[parsed[n].alias(n) for n in RECORD_FIELDS])
+    return second.withColumn("agency_start_date", date_in_range(F.col("agency_start_date")))
 
 
 def add_derived(records: DataFrame) -> DataFrame:
@@ -106,11 +149,9 @@ def rejected_rows(staged: DataFrame, min_salary=MIN_BASE_SALARY) -> DataFrame:
     partial aggregate and joined back.
     """
     raw_salary = F.col("_raw_salary")
-    typed = staged.select(*LANDING_COLUMNS, F.col("base_salary").alias("_raw_salary"),
-                          *[typed_fields()[n].alias(n) for n in RECORD_FIELDS])
+    typed = type_records(staged.withColumn("_raw_salary", F.col("base_salary")), keep=[*LANDING_COLUMNS, "_raw_salary"])
     reason = (
         F.when(raw_salary.isNull(), "base_salary_missing")
-        .when(~is_money(raw_salary), "base_salary_unparseable")
         .when(parse_money(raw_salary).isNull(), "base_salary_unparseable")
         .when(F.col("base_salary") < F.lit(min_salary), "base_salary_below_1")
     )

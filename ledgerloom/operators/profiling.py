@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.money import is_money, parse_money
+from ledgerloom.functions.money import is_money, money_from_text, money_text, parse_money
 from ledgerloom.functions.numbers import is_decimal_text, is_integer_text, parse_fiscal_year, trim_space
 from ledgerloom.functions.text import canonical_text
 from ledgerloom.schema import (
@@ -101,17 +101,24 @@ def profile_duplicates(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS)
 
 
 def money_stats(staged: DataFrame, column: str = "base_salary") -> DataFrame:
-    """One aggregate of a money column: valid, bad and null counts and valid-value statistics."""
-    c = F.col(column)
-    v = F.when(is_money(c), parse_money(c))
-    return staged.agg(
-        F.count_if(is_money(c)).alias("valid"),
-        F.count_if(c.isNotNull() & ~is_money(c)).alias("bad"),
-        F.count_if(c.isNull()).alias("nulls"),
-        F.sum(v).alias("s"),
-        F.count(v).alias("n"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
+    """One aggregate of a money column: valid, bad and null counts and valid-value statistics.
+
+    The stripped text and its parse are projected once before the aggregate.
+    """
+    text = staged.select(money_text(F.col(column)).alias("_t"))
+    flags = text.select(
+        F.col("_t").isNull().alias("_null"),
+        is_decimal_text(F.col("_t"), exponent=True).alias("_ok"),
+        money_from_text(F.col("_t")).alias("_v"),
+    )
+    return flags.agg(
+        F.count_if(F.col("_ok")).alias("valid"),
+        F.count_if(~F.col("_null") & ~F.col("_ok")).alias("bad"),
+        F.count_if(F.col("_null")).alias("nulls"),
+        F.sum("_v").alias("s"),
+        F.count("_v").alias("n"),
+        F.min("_v").alias("min_value"),
+        F.max("_v").alias("max_value"),
     ).withColumn(
         "avg_value", F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n"), 2)).otherwise(F.lit(0)).cast("double")
     )
