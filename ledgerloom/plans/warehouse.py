@@ -43,9 +43,15 @@ def _persist(wh: Warehouse, name: str, df: DataFrame) -> tuple[list[Part], DataF
     return parts, read_parts(wh.spark, name, parts)
 
 
-def _write_fact(wh: Warehouse, fact: DataFrame) -> tuple[list[Part], DataFrame]:
-    """Write fact rows split by time_id and sorted by the other keys within each split."""
-    parts = wh.write_partitioned(FACT, layout_for_write(fact), LAYOUT_PARTITION)
+def _write_fact(wh: Warehouse, fact: DataFrame, numbered: bool = False) -> tuple[list[Part], DataFrame]:
+    """Write fact rows split by time_id and sorted by the other keys within each split.
+
+    Rows fresh from ``assign_payroll_ids`` (``numbered``) are already range-partitioned and
+    sorted by (time_id, employee_id, agency_id, title_id, location_id, ...), which is the
+    layout order, so they are written without another shuffle or sort.
+    """
+    arranged = layout_for_write(fact, range_partitioned=numbered)
+    parts = wh.write_partitioned(FACT, arranged, LAYOUT_PARTITION)
     return parts, read_parts(wh.spark, FACT, parts)
 
 
@@ -76,7 +82,7 @@ def rebuild(wh: Warehouse, raw: DataFrame) -> DataFrame:
     dims: dict[str, DataFrame] = {}
     for d in DIMENSIONS:
         changes[d.table], dims[d.table] = _persist(wh, d.table, build_dimension(records, d))
-    changes[FACT], fact = _write_fact(wh, assign_payroll_ids(build_fact_rows(records, dims)))
+    changes[FACT], fact = _write_fact(wh, assign_payroll_ids(build_fact_rows(records, dims)), numbered=True)
     wh.commit(changes)
     tables = {STAGING: staged, **dims, FACT: fact}
     return row_counts({n: tables[n] for n in [STAGING] + [d.table for d in DIMENSIONS] + [FACT]})
@@ -98,7 +104,7 @@ def load_fact(wh: Warehouse, staged: DataFrame) -> DataFrame:
     changes, dims = {}, {}
     for d in DIMENSIONS:
         changes[d.table], dims[d.table] = _persist(wh, d.table, build_dimension(records, d))
-    changes[FACT], fact = _write_fact(wh, assign_payroll_ids(build_fact_rows(records, dims)))
+    changes[FACT], fact = _write_fact(wh, assign_payroll_ids(build_fact_rows(records, dims)), numbered=True)
     wh.commit(changes)
     return fact
 
@@ -146,7 +152,7 @@ def append_increment(wh: Warehouse, raw: DataFrame) -> DataFrame:
     dims, appends = merged_dimensions(wh, records)
     start = _next_payroll_id(wh.read(FACT))
     rows = assign_payroll_ids(build_fact_rows(records, dims, smallest=True), start=start)
-    appends[FACT], new_rows = _write_fact(wh, rows)
+    appends[FACT], new_rows = _write_fact(wh, rows, numbered=True)
     appends[REGISTRY], _ = _persist(wh, REGISTRY, fresh.select(SRC_FILE, RECEIVED_AT).distinct())
     wh.commit({}, appends=appends, base_version=version)
     return new_rows
@@ -179,7 +185,7 @@ def reload_fiscal_year(wh: Warehouse, raw: DataFrame, fiscal_year: int) -> DataF
     start = _next_payroll_id(wh.read(FACT))
     year_records = records.where(F.col("fiscal_year") == F.lit(fiscal_year))
     rows = assign_payroll_ids(build_fact_rows(year_records, dims, smallest=True), start=start)
-    new_parts, _ = _write_fact(wh, rows)
+    new_parts, _ = _write_fact(wh, rows, numbered=True)
     kept = [p for p in snap[FACT] if partition_value(p, LAYOUT_PARTITION) not in year_ids]
     wh.commit({FACT: kept + new_parts}, appends=appends, base_version=version)
     return wh.read(FACT)

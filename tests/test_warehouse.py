@@ -112,14 +112,8 @@ def test_rebuild_twice_gives_same_tables(spark, raw, workdir):
         assert sorted(map(tuple, a.read(t).collect()), key=str) == sorted(map(tuple, b.read(t).collect()), key=str)
 
 
-def test_layout_splits_by_year_and_sorts(spark, odd, workdir):
-    wh = _seed(spark, odd, f"{workdir}/wh")
-    fact = W.layout_fact(wh)
-    assert fact.count() == read_folder_table(spark, odd, "fact_payroll").count()
-    parts = wh.snapshot()[1]["fact_payroll"]
-    assert all(p.base for p in parts)
-    values = {partition_value(p, "time_id") for p in parts}
-    assert "__HIVE_DEFAULT_PARTITION__" in values or None not in values
+def _assert_laid_out(spark, parts):
+    assert parts and all(p.base for p in parts)
     for p in parts:
         for f in glob.glob(f"{p.path}/*.parquet"):
             keys = [tuple(r) for r in spark.read.parquet(f).select(
@@ -128,6 +122,22 @@ def test_layout_splits_by_year_and_sorts(spark, odd, workdir):
             assert norm == sorted(norm)
 
 
+def test_layout_splits_by_year_and_sorts(spark, odd, workdir):
+    wh = _seed(spark, odd, f"{workdir}/wh")
+    fact = W.layout_fact(wh)
+    assert fact.count() == read_folder_table(spark, odd, "fact_payroll").count()
+    parts = wh.snapshot()[1]["fact_payroll"]
+    values = {partition_value(p, "time_id") for p in parts}
+    assert "__HIVE_DEFAULT_PARTITION__" in values
+    _assert_laid_out(spark, parts)
+
+
+def test_rebuilt_fact_is_laid_out(spark, raw, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    W.rebuild(wh, raw)
+    _assert_laid_out(spark, wh.snapshot()[1]["fact_payroll"])
+
+
 def test_report_totals_agree(spark, odd):
     from ledgerloom.jobs import reports
 
