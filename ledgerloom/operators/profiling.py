@@ -32,33 +32,58 @@ def _unpivot(wide: DataFrame, entries: list[tuple[str, dict[str, Column]]]) -> D
     return wide.select(F.inline(F.array(*structs)))
 
 
-def profile_shape(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
-    """(rows, columns): input rows including repeats, and the number of payload columns."""
-    return staged.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(columns)).cast("int").alias("columns"))
+def wide_profile(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS,
+                 money_column: str = "base_salary") -> DataFrame:
+    """One row holding every non-distinct profile figure, from a single scan.
 
+    Texts are trimmed (and the money column stripped) once in a projection; the aggregate
+    then counts rows, nulls per column, type fits per column, and the money column's valid,
+    bad and null counts with sum, count, min and max of its valid values.
+    """
+    pre = staged.select(
+        *[trim_space(F.col(c)).alias(f"t_{i}") for i, c in enumerate(columns)],
+        money_text(F.col(money_column)).alias("m_t"),
+    )
+    flags = pre.select(
+        *[F.col(f"t_{i}") for i in range(len(columns))],
+        *[is_integer_text(F.col(f"t_{i}")).alias(f"i_{i}") for i in range(len(columns))],
+        F.col("m_t").isNull().alias("m_null"),
+        is_decimal_text(F.col("m_t"), exponent=True).alias("m_ok"),
+        money_from_text(F.col("m_t")).alias("m_v"),
+    )
 
-def _type_checks(c: Column) -> dict[str, Column]:
-    v = trim_space(c)
+    def fits(i: int, cond: Column) -> Column:
+        return F.coalesce(F.bool_and(F.col(f"t_{i}").isNull() | cond), F.lit(True))
+
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i in range(len(columns)):
+        t = F.col(f"t_{i}")
+        aggs += [
+            F.count_if(t.isNull()).alias(f"n_{i}"),
+            (F.count(t) > 0).alias(f"any_{i}"),
+            fits(i, F.col(f"i_{i}") & t.try_cast("int").isNotNull()).alias(f"int_{i}"),
+            fits(i, F.col(f"i_{i}") & t.try_cast("bigint").isNotNull()).alias(f"bigint_{i}"),
+            fits(i, is_decimal_text(t, exponent=True)).alias(f"double_{i}"),
+        ]
+    aggs += [
+        F.count_if(F.col("m_ok")).alias("valid"),
+        F.count_if(~F.col("m_null") & ~F.col("m_ok")).alias("bad"),
+        F.count_if(F.col("m_null")).alias("nulls"),
+        F.sum("m_v").alias("m_sum"),
+        F.count("m_v").alias("m_n"),
+        F.min("m_v").alias("min_value"),
+        F.max("m_v").alias("max_value"),
+    ]
+    wide = flags.agg(*aggs)
+    avg = F.when(F.col("m_n") > 0, F.round(F.col("m_sum") / F.col("m_n"), 2)).otherwise(F.lit(0)).cast("double")
+    return wide.withColumn("avg_value", avg)
 
-    def ok(cond: Column) -> Column:
-        return F.coalesce(F.bool_and(v.isNull() | cond), F.lit(True))
 
-    return {
-        "any": F.count(v) > 0,
-        "int": ok(is_integer_text(v) & v.try_cast("int").isNotNull()),
-        "bigint": ok(is_integer_text(v) & v.try_cast("bigint").isNotNull()),
-        "double": ok(is_decimal_text(v, exponent=True)),
-    }
+def _shape(wide: DataFrame, columns: list[str]) -> DataFrame:
+    return wide.select("rows", F.lit(len(columns)).cast("int").alias("columns"))
 
 
-def profile_types(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
-    """(column_name, inferred_type): the narrowest of int, bigint, double, string that every
-    non-null value (trimmed) fits, judged over all rows; no values at all gives string."""
-    aggs = []
-    for i, c in enumerate(columns):
-        for k, e in _type_checks(F.col(c)).items():
-            aggs.append(e.alias(f"{k}_{i}"))
-    wide = staged.agg(*aggs)
+def _types(wide: DataFrame, columns: list[str]) -> DataFrame:
     entries = []
     for i, c in enumerate(columns):
         t = (
@@ -72,6 +97,25 @@ def profile_types(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> Da
     return _unpivot(wide, entries)
 
 
+def _nulls(wide: DataFrame, columns: list[str]) -> DataFrame:
+    entries = [
+        (c, {"null_count": F.col(f"n_{i}"), "null_pct": rounded_percent(F.col(f"n_{i}"), F.col("rows"))})
+        for i, c in enumerate(columns)
+    ]
+    return _unpivot(wide, entries)
+
+
+def profile_shape(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
+    """(rows, columns): input rows including repeats, and the number of payload columns."""
+    return staged.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(columns)).cast("int").alias("columns"))
+
+
+def profile_types(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
+    """(column_name, inferred_type): the narrowest of int, bigint, double, string that every
+    non-null value (trimmed) fits, judged over all rows; no values at all gives string."""
+    return _types(wide_profile(staged, columns), columns)
+
+
 def rounded_percent(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half away from zero to one decimal, in exact integer arithmetic;
     null when whole is 0."""
@@ -82,12 +126,7 @@ def rounded_percent(part: Column, whole: Column) -> Column:
 def profile_nulls(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """(column_name, null_count, null_pct) for every payload column."""
     aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(columns)]
-    wide = staged.agg(*aggs)
-    entries = [
-        (c, {"null_count": F.col(f"n_{i}"), "null_pct": rounded_percent(F.col(f"n_{i}"), F.col("rows"))})
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot(wide, entries)
+    return _nulls(staged.agg(*aggs), columns)
 
 
 def profile_duplicates(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
@@ -195,39 +234,40 @@ def _report_rows(df: DataFrame, rows: list[tuple]) -> DataFrame:
 def profile_report(staged: DataFrame, money_column: str = "base_salary") -> DataFrame:
     """(section, column_name, metric, value) combining every profile as text.
 
-    Counts are integers, null_pct has one decimal and salary figures two; a null statistic
-    has a null value.
+    Three passes over the rows: one wide aggregate (shape, types, nulls, salary figures), one
+    distinct count per category column, and one grouping for duplicates. Counts are integers,
+    null_pct has one decimal and salary figures two; a null statistic has a null value.
     """
     c = F.col
-    shape = _report_rows(profile_shape(staged), [("shape", None, "rows", c("rows")), ("shape", None, "columns", c("columns"))])
-    types = profile_types(staged).select(
-        F.lit("types").alias("section"), "column_name", F.lit("type").alias("metric"), c("inferred_type").alias("value")
-    )
-    nulls = profile_nulls(staged).select(
-        F.lit("nulls").alias("section"),
-        "column_name",
-        F.inline(F.array(
-            F.struct(F.lit("null_count").alias("metric"), c("null_count").cast("string").alias("value")),
-            F.struct(F.lit("null_pct").alias("metric"), c("null_pct").cast("decimal(5,1)").cast("string").alias("value")),
-        )),
-    )
+    wide = wide_profile(staged, PAYLOAD_COLUMNS, money_column)
+    rows = [("shape", None, "rows", c("rows")), ("shape", None, "columns", F.lit(len(PAYLOAD_COLUMNS)))]
+    for i, name in enumerate(PAYLOAD_COLUMNS):
+        t = (
+            F.when(~c(f"any_{i}"), "string")
+            .when(c(f"int_{i}"), "int")
+            .when(c(f"bigint_{i}"), "bigint")
+            .when(c(f"double_{i}"), "double")
+            .otherwise("string")
+        )
+        rows.append(("types", name, "type", t))
+    for i, name in enumerate(PAYLOAD_COLUMNS):
+        rows.append(("nulls", name, "null_count", c(f"n_{i}")))
+        rows.append(("nulls", name, "null_pct", rounded_percent(c(f"n_{i}"), c("rows")).cast("decimal(5,1)")))
+    rows += [
+        ("salary", money_column, "valid", c("valid")),
+        ("salary", money_column, "bad", c("bad")),
+        ("salary", money_column, "nulls", c("nulls")),
+        ("salary", money_column, "avg", c("avg_value").cast("decimal(38,2)")),
+        ("salary", money_column, "min", c("min_value")),
+        ("salary", money_column, "max", c("max_value")),
+    ]
+    from_wide = _report_rows(wide, rows)
     dups = _report_rows(profile_duplicates(staged), [("duplicates", None, "duplicate_rows", c("duplicate_rows"))])
-    salary = _report_rows(
-        money_stats(staged, money_column),
-        [
-            ("salary", money_column, "valid", c("valid")),
-            ("salary", money_column, "bad", c("bad")),
-            ("salary", money_column, "nulls", c("nulls")),
-            ("salary", money_column, "avg", c("avg_value").cast("decimal(38,2)")),
-            ("salary", money_column, "min", c("min_value")),
-            ("salary", money_column, "max", c("max_value")),
-        ],
-    )
     card = profile_cardinality(staged).select(
         F.lit("cardinality").alias("section"), "column_name", F.lit("distinct_values").alias("metric"),
         c("distinct_values").cast("string").alias("value"),
     )
-    return reduce(lambda a, b: a.unionByName(b), [shape, types, nulls, dups, salary, card])
+    return reduce(lambda a, b: a.unionByName(b), [from_wide, dups, card])
 
 
 def money_values(staged: DataFrame, columns: list[str] = MONEY_COLUMNS) -> DataFrame:
