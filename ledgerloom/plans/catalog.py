@@ -73,7 +73,29 @@ class Warehouse:
                 raise KeyError(f"table {name!r} is not in the warehouse at {self.root}")
         return read_parts(self.spark, name, parts)
 
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Register the current snapshot's tables as temporary views (``prefix`` + name)."""
+        _, tables = self.snapshot()
+        chosen = names or sorted(tables)
+        for name in chosen:
+            read_parts(self.spark, name, tables[name]).createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in chosen]
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the warehouse: every current table is visible under its name."""
+        self.register_views()
+        return self.spark.sql(query)
+
     # --- writing -----------------------------------------------------------------------
+    def create_tables(self, schemas: dict[str, "object"]) -> list[str]:
+        """Add each named table that the warehouse lacks as an empty table of its declared
+        schema (existing tables are left alone); returns the names created."""
+        _, tables = self.snapshot()
+        missing = [n for n in schemas if n not in tables]
+        if missing:
+            self.commit({n: [] for n in missing})
+        return missing
+
     def new_location(self, name: str) -> str:
         """A fresh folder for a new version of ``name``."""
         return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"

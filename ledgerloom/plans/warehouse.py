@@ -220,6 +220,13 @@ def load_summary(wh: Warehouse, names=WAREHOUSE_TABLES) -> DataFrame:
     return row_counts({n: wh.read(n) for n in names})
 
 
+def create_star_schema(wh: Warehouse) -> list[str]:
+    """Create the six warehouse tables, empty and typed, where they do not exist yet."""
+    from ledgerloom.schema import TABLE_SCHEMAS
+
+    return wh.create_tables({n: TABLE_SCHEMAS[n] for n in WAREHOUSE_TABLES})
+
+
 def build_warehouse(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Full rebuild into the warehouse at ``root``; returns the load summary."""
     return rebuild(Warehouse(spark, root), raw)

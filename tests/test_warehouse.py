@@ -157,3 +157,16 @@ def test_employee_upsert_keeps_existing(spark, odd, raw, workdir):
     top = existing.agg(F.max("employee_id")).first()[0]
     ids = sorted(r[0] for r in added.select("employee_id").collect())
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_create_star_schema_and_sql(spark, odd, workdir):
+    wh = Warehouse(spark, f"{workdir}/empty")
+    assert sorted(W.create_star_schema(wh)) == sorted(WAREHOUSE_TABLES)
+    assert W.create_star_schema(wh) == []
+    assert wh.read("fact_payroll").count() == 0
+    assert wh.read("dim_employee").schema.simpleString().startswith("struct<employee_id:bigint")
+    seeded = _seed(spark, odd, f"{workdir}/seeded")
+    n = seeded.sql("SELECT count(*) AS n FROM fact_payroll f JOIN dim_time t ON f.time_id = t.time_id").first()[0]
+    expected = read_folder_table(spark, odd, "fact_payroll").join(
+        read_folder_table(spark, odd, "dim_time"), "time_id").count()
+    assert n == expected
