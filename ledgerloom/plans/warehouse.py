@@ -46,9 +46,10 @@ def _persist(wh: Warehouse, name: str, df: DataFrame) -> tuple[list[Part], DataF
 def _write_fact(wh: Warehouse, fact: DataFrame, numbered: bool = False) -> tuple[list[Part], DataFrame]:
     """Write fact rows split by time_id and sorted by the other keys within each split.
 
-    Rows fresh from ``assign_payroll_ids`` (``numbered``) are already range-partitioned and
-    sorted by (time_id, employee_id, agency_id, title_id, location_id, ...), which is the
-    layout order, so they are written without another shuffle or sort.
+    Rows fresh from ``assign_payroll_ids`` (``numbered``) are read back from files that each
+    hold one sorted range of (time_id, employee_id, agency_id, title_id, location_id, ...),
+    the layout order, so the rows are already spread by range; a local sort makes every
+    written file sorted, without another shuffle.
     """
     arranged = layout_for_write(fact, range_partitioned=numbered)
     parts = wh.write_partitioned(FACT, arranged, LAYOUT_PARTITION)
