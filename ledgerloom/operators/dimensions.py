@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.identity import assign_dense_ids
+from ledgerloom.operators.identity import assign_dense_ids, assign_small_or_dense_ids
 from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.schema import AGENCY, DIMENSIONS, EMPLOYEE, LOCATION, MEMBER_DIMENSIONS, TIME, TITLE, Dimension
 
@@ -27,10 +27,18 @@ def union_members(frames: list[DataFrame], cols: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [f.select(*cols) for f in frames]).distinct()
 
 
+def _number(members: DataFrame, dim: Dimension, start: int = 1) -> DataFrame:
+    # Single-column dimensions (agencies, titles, districts, years) stay small; their size is
+    # still checked before they are numbered in one window. Employees grow with the data.
+    if len(dim.key) == 1:
+        return assign_small_or_dense_ids(members, member_order(dim), dim.id_column, start)
+    return assign_dense_ids(members, member_order(dim), dim.id_column, start)
+
+
 def build_dimension(records: DataFrame, dim: Dimension) -> DataFrame:
     """Members of ``dim`` in ``records``, numbered 1..N without gaps in member order."""
     members = distinct_members(records, dim.key)
-    return assign_dense_ids(members, member_order(dim), dim.id_column).select(dim.id_column, *dim.key)
+    return _number(members, dim).select(dim.id_column, *dim.key)
 
 
 def build_dimensions(records: DataFrame) -> dict[str, DataFrame]:
@@ -53,8 +61,7 @@ def added_members(records: DataFrame, existing: DataFrame, dim: Dimension) -> Da
     """
     fresh = new_members(records, existing, dim).select(*dim.key)
     start = existing.agg(F.coalesce(F.max(dim.id_column), F.lit(0)) + 1).first()[0]
-    added = assign_dense_ids(fresh, member_order(dim), dim.id_column, start=int(start))
-    return added.select(dim.id_column, *dim.key)
+    return _number(fresh, dim, int(start)).select(dim.id_column, *dim.key)
 
 
 def merge_members(records: DataFrame, existing: DataFrame, dim: Dimension) -> DataFrame:

@@ -170,3 +170,15 @@ def test_create_star_schema_and_sql(spark, odd, workdir):
     expected = read_folder_table(spark, odd, "fact_payroll").join(
         read_folder_table(spark, odd, "dim_time"), "time_id").count()
     assert n == expected
+
+
+def test_small_path_numbers_like_the_distributed_path(spark):
+    from ledgerloom.operators.identity import assign_small_or_dense_ids
+
+    df = spark.createDataFrame([(None,), ("b",), ("a",), ("B",), (" a",)], "k string")
+    order = [F.col("k").asc_nulls_last()]
+    small = sorted(tuple(r) for r in assign_small_or_dense_ids(df, order, "id", start=7).collect())
+    dense = sorted(tuple(r) for r in assign_dense_ids(df, order, "id", start=7).collect())
+    large = sorted(tuple(r) for r in assign_small_or_dense_ids(df, order, "id", start=7, small_rows=2).collect())
+    assert small == dense == large
+    assert dict(small) == {" a": 7, "B": 8, "a": 9, "b": 10, None: 11}
