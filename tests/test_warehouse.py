@@ -177,8 +177,12 @@ def test_small_path_numbers_like_the_distributed_path(spark):
 
     df = spark.createDataFrame([(None,), ("b",), ("a",), ("B",), (" a",)], "k string")
     order = [F.col("k").asc_nulls_last()]
-    small = sorted(tuple(r) for r in assign_small_or_dense_ids(df, order, "id", start=7).collect())
-    dense = sorted(tuple(r) for r in assign_dense_ids(df, order, "id", start=7).collect())
-    large = sorted(tuple(r) for r in assign_small_or_dense_ids(df, order, "id", start=7, small_rows=2).collect())
+    def ids(frame):
+        return sorted((r["id"], r["k"]) for r in frame.collect())
+
+    small = ids(assign_small_or_dense_ids(df, order, "id", start=7))
+    dense = ids(assign_dense_ids(df, order, "id", start=7))
+    large = ids(assign_small_or_dense_ids(df, order, "id", start=7, small_rows=2))
     assert small == dense == large
+    small = [(k, i) for i, k in small]
     assert dict(small) == {" a": 7, "B": 8, "a": 9, "b": 10, None: 11}
