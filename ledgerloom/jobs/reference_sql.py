@@ -470,3 +470,8 @@ YEARLY_CLEAN_PAYROLL = (
     f"WITH {CLEAN_CTES} SELECT fiscal_year, count(*) AS rows, "
     "CAST(sum(regular_gross_paid + total_ot_paid + total_other_pay) AS DOUBLE) AS yearly_payroll FROM clean GROUP BY fiscal_year"
 )
+TITLE_SALARY_BY_PAY_BASIS = (
+    f"SELECT {_canon('t.title_description')} AS cleaned_title, {_canon('f.pay_basis')} AS cleaned_basis, count(*) AS rows, "
+    "CAST(sum(f.base_salary) AS DOUBLE) / count(f.base_salary) AS avg_salary "
+    "FROM fact_payroll f JOIN dim_title t ON f.title_id = t.title_id GROUP BY 1, 2"
+)

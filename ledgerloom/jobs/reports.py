@@ -107,6 +107,11 @@ def approx_distinct_employees_by_year(spark: SparkSession, folder: str) -> DataF
     return R.approx_distinct_employees_by_year(*_t(spark, folder, "fact_payroll", "dim_time"))
 
 
+def title_salary_by_pay_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean base salary per merged title and merged pay basis (rates of one unit only)."""
+    return R.title_salary_by_pay_basis(*_t(spark, folder, "fact_payroll", "dim_title"))
+
+
 def refresh_payroll_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute every report table and write them as one snapshot; returns (table_name, row_count)."""
     from ledgerloom.plans.warehouse import publish
@@ -117,5 +122,6 @@ def refresh_payroll_reports(spark: SparkSession, folder: str) -> DataFrame:
         "report_borough_year_totals": borough_year_totals(spark, folder),
         "report_borough_year_matrix": borough_year_matrix(spark, folder),
         "report_borough_year_label_matrix": borough_year_label_matrix(spark, folder),
+        "report_title_salary_by_pay_basis": title_salary_by_pay_basis(spark, folder),
     }
     return publish(fresh_warehouse(spark, "reports"), reports)

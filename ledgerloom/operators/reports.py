@@ -220,3 +220,21 @@ def approx_distinct_employees_by_year(fact: DataFrame, dim_time: DataFrame, rsd:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("employee_id", rsd).cast("double").alias("approx_employees"),
     )
+
+
+def title_salary_by_pay_basis(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
+    """(cleaned_title, cleaned_basis, rows, avg_salary): mean base salary per merged title and
+    merged pay basis, so annual, hourly and daily rates are never averaged together.
+
+    Rows with a null or orphaned title id drop out; a missing pay basis is its own group.
+    """
+    partial = (
+        fact.where(F.col("title_id").isNotNull())
+        .groupBy("title_id", canonical_text(F.col("pay_basis")).alias("cleaned_basis"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("base_salary").alias("_sum"), F.count("base_salary").alias("_n"))
+    )
+    joined = partial.join(dim_title.select("title_id", "title_description"), "title_id", "inner")
+    agg = joined.groupBy(canonical_text(F.col("title_description")).alias("cleaned_title"), "cleaned_basis").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
+    )
+    return agg.select("cleaned_title", "cleaned_basis", "rows", (F.col("_sum").cast("double") / F.col("_n")).alias("avg_salary"))

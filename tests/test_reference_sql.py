@@ -19,6 +19,7 @@ REPORTS = [
     "yearly_payroll_trend", "top_agencies", "payroll_by_borough", "top_titles", "top_overtime_agencies",
     "salary_by_pay_basis", "borough_year_totals", "agency_year_payroll", "top_agencies_per_year",
     "employee_year_compensation", "overtime_share_by_agency", "yearly_payroll_labels", "report_currency_labels",
+    "title_salary_by_pay_basis",
 ]
 PROFILES = [
     "profile_shape", "profile_types", "profile_nulls", "profile_duplicates", "profile_parse_quality",
