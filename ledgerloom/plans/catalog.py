@@ -35,6 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshot: tuple[int, dict[str, list[Part]]] | None = None
 
     # --- reading -----------------------------------------------------------------------
     def _manifest_rows(self):
@@ -52,8 +53,18 @@ class Warehouse:
         rows = df.where(F.col("version") == latest).select("table", "path", "base").collect()
         return latest, rows
 
-    def snapshot(self) -> tuple[int, dict[str, list[Part]]]:
-        """The current version number and its table -> parts map (metadata only)."""
+    def snapshot(self, refresh: bool = False) -> tuple[int, dict[str, list[Part]]]:
+        """The version this handle reads and its table -> parts map (metadata only).
+
+        The manifest is resolved once and reused until this handle commits or ``refresh`` is
+        asked for, so one load reads one consistent snapshot throughout.
+        """
+        if self._snapshot is None or refresh:
+            self._snapshot = self._resolve()
+        version, tables = self._snapshot
+        return version, {k: list(v) for k, v in tables.items()}
+
+    def _resolve(self) -> tuple[int, dict[str, list[Part]]]:
         version, rows = self._manifest_rows()
         tables: dict[str, list[Part]] = {}
         for r in rows:
@@ -106,7 +117,7 @@ class Warehouse:
 
         Tables not mentioned keep their parts. Fails if another commit took the next version.
         """
-        version, current = self.snapshot()
+        version, current = self.snapshot(refresh=True)
         if base_version is not None and base_version != version:
             raise RuntimeError(f"warehouse moved from version {base_version} to {version}")
         merged = dict(current)
@@ -122,6 +133,7 @@ class Warehouse:
                 rows.append((name, None, None))
         manifest = self.spark.createDataFrame(rows, "table string, path string, base string")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/version={nxt}")
+        self._snapshot = (nxt, merged)
         return nxt
 
     def write_table(self, name: str, df: DataFrame) -> list[Part]:
@@ -133,14 +145,17 @@ class Warehouse:
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> list[Part]:
         """Write ``df`` split by ``column``; returns one part per partition written.
 
-        The partition values are read back from the written files' directory names through a
-        distinct over the (small) partition column of the new folder.
+        The partition folders come from the file listing of the new folder (no Spark job).
         """
         location = self.new_location(name)
         df.write.mode("errorifexists").partitionBy(column).parquet(location)
         listed = self.spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else self.spark.read
-        values = [r[0] for r in listed.parquet(location).select(column).distinct().collect()]
-        return partition_parts(location, column, values)
+        folders = set()
+        for f in listed.parquet(location).inputFiles():
+            for piece in f.split("/"):
+                if piece.startswith(f"{column}="):
+                    folders.add(piece)
+        return [Part(f"{location}/{piece}", location) for piece in sorted(folders)]
 
 
 def read_parts(spark: SparkSession, name: str, parts: list[Part]) -> DataFrame:

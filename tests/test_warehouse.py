@@ -97,9 +97,10 @@ def test_interrupted_publish_leaves_old_snapshot(spark, odd, workdir):
     # A publish that wrote new table folders but stopped before committing its manifest.
     wh.write_table("dim_agency", wh.read("dim_agency").limit(1))
     os.makedirs(f"{workdir}/wh/_manifest/version={version + 1}/_temporary/0", exist_ok=True)
-    again_version, again = wh.snapshot()
+    reader = Warehouse(spark, f"{workdir}/wh")
+    again_version, again = reader.snapshot()
     assert (again_version, again) == (version, tables)
-    assert wh.read("dim_agency").count() == read_folder_table(spark, odd, "dim_agency").count()
+    assert reader.read("dim_agency").count() == read_folder_table(spark, odd, "dim_agency").count()
 
 
 def test_rebuild_twice_gives_same_tables(spark, raw, workdir):
