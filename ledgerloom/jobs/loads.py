@@ -21,6 +21,7 @@ from ledgerloom.operators.fact import assign_payroll_ids as number_fact
 from ledgerloom.operators.fact import build_fact_rows, dedupe_fact, denormalize
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.catalog import read_parts
+from ledgerloom.plans.workspace import materialize
 from ledgerloom.schema import AGENCY, EMPLOYEE, LOCATION, MEMBER_DIMENSIONS, TIME, TITLE, WAREHOUSE_TABLES, Dimension
 
 
@@ -79,7 +80,7 @@ def load_fact_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_payroll_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of the landed extracts with dense payroll ids in identifying-column order."""
-    records = clean(staged_rows(spark, folder))
+    records = materialize(clean(staged_rows(spark, folder)), "cleaned")
     built = {d.table: build_dimension(records, d) for d in MEMBER_DIMENSIONS + [EMPLOYEE]}
     return number_fact(build_fact_rows(records, built))
 
@@ -92,7 +93,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def merge_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new agency, title, location and year members into the existing dimensions."""
     wh = seeded_warehouse(spark, folder, "merge")
-    records = clean(staged_rows(spark, folder))
+    records = materialize(clean(staged_rows(spark, folder)), "cleaned")
     appends, merged = {}, {}
     for d in MEMBER_DIMENSIONS:
         existing = wh.read(d.table)
@@ -113,7 +114,7 @@ def upsert_dim_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Values of the landed extracts that the existing single-column dimensions do not know."""
-    return new_members_long(clean(staged_rows(spark, folder)), dims(spark, folder))
+    return new_members_long(materialize(clean(staged_rows(spark, folder)), "cleaned"), dims(spark, folder))
 
 
 def append_fact_increment(spark: SparkSession, folder: str) -> DataFrame:

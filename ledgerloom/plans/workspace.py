@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_SETTING = "spark.ledgerloom.workspace"
 
@@ -34,3 +34,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make reliable ``DataFrame.checkpoint()`` possible, using the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/ledgerloom/checkpoints")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet into a fresh shared folder and read it back.
+
+    Used where one intermediate result feeds several jobs: it is computed once, and its
+    lineage is cut, so a lost executor re-reads files instead of recomputing the chain.
+    """
+    location = new_run_folder(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
