@@ -10,6 +10,7 @@ from ledgerloom.functions.money import clean_money, money_from_text, money_text,
 from ledgerloom.functions.numbers import hours_from_text, parse_fiscal_year, parse_hours, trim_space, year_from_text
 from ledgerloom.functions.text import fill_text
 from ledgerloom.operators.joins import null_safe_join
+from ledgerloom.plans.workspace import materialize
 from ledgerloom.schema import (
     CLEAN_COLUMNS,
     COMPENSATION_TYPE,
@@ -146,7 +147,8 @@ def rejected_rows(staged: DataFrame, min_salary=MIN_BASE_SALARY) -> DataFrame:
     ``base_salary_below_1``. Of the remaining rows, the first landing of each record (by
     received_at, src_file, src_line) is kept and every other copy is a ``duplicate``.
     Hot records never gather in one task: the first landing is found with a map-side
-    partial aggregate and joined back.
+    partial aggregate and joined back. The typed rows are written once to the shared folder
+    and read by each branch.
     """
     raw_salary = F.col("_raw_salary")
     typed = type_records(staged.withColumn("_raw_salary", F.col("base_salary")), keep=[*LANDING_COLUMNS, "_raw_salary"])
@@ -155,7 +157,9 @@ def rejected_rows(staged: DataFrame, min_salary=MIN_BASE_SALARY) -> DataFrame:
         .when(parse_money(raw_salary).isNull(), "base_salary_unparseable")
         .when(F.col("base_salary") < F.lit(min_salary), "base_salary_below_1")
     )
-    with_reason = typed.withColumn("reason", reason)
+    # Parsed once and written to the shared folder: the three uses below read columns instead
+    # of re-running the text rules over the landed rows.
+    with_reason = materialize(typed.withColumn("reason", reason), "typed-rows")
     salary_rejects = with_reason.where(F.col("reason").isNotNull()).select(*LANDING_COLUMNS, "reason")
 
     ok = with_reason.where(F.col("reason").isNull()).drop("reason", "_raw_salary")
