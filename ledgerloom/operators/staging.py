@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import null_tokens_to_null
-from ledgerloom.schema import LANDING_COLUMNS, NULL_TOKENS, PAYLOAD_COLUMNS, RAW_SCHEMA
+from ledgerloom.schema import NULL_TOKENS, PAYLOAD_COLUMNS, RAW_SCHEMA
 
 
 def stage_extracts(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
@@ -23,11 +23,3 @@ def stage_extracts(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
         cols.append(c.alias(field.name))
     return raw.select(cols)
 
-
-def payload(staged: DataFrame) -> DataFrame:
-    """The 16 payload columns only (landing metadata is never profiled)."""
-    return staged.select(*PAYLOAD_COLUMNS)
-
-
-def landing(staged: DataFrame) -> DataFrame:
-    return staged.select(*LANDING_COLUMNS)
