@@ -194,13 +194,24 @@ def employee_key(cols: list[str] = EMPLOYEE_KEY) -> Column:
 
 def approx_profile_cardinality(staged: DataFrame, columns: list[str] = CATEGORY_COLUMNS,
                                rsd: float = 0.01) -> DataFrame:
-    """(column_name, approx_distinct) from HyperLogLog++ sketches, plus ``employee_key``."""
-    aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"a_{i}") for i, c in enumerate(columns)]
-    aggs.append(F.approx_count_distinct(employee_key(), rsd).alias("a_emp"))
-    wide = staged.agg(*aggs)
-    entries = [(c, {"approx_distinct": F.col(f"a_{i}").cast("double")}) for i, c in enumerate(columns)]
-    entries.append(("employee_key", {"approx_distinct": F.col("a_emp").cast("double")}))
-    return _unpivot(wide, entries)
+    """(column_name, approx_distinct) from HyperLogLog++ sketches, plus ``employee_key``.
+
+    Rows are unpivoted to (column_name, value) and grouped by column name, so each task keeps
+    one small sketch per column (relative standard error ``rsd``) and only those sketches are
+    shuffled. The employee tuple is compared through its JSON text, where a missing part is
+    left out, so (A, null) and (null, A) stay different.
+    """
+    key = employee_key()
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    pairs.append(F.struct(F.lit("employee_key").alias("column_name"),
+                          F.when(key.isNotNull(), F.to_json(key)).alias("value")))
+    long = staged.select(F.inline(F.array(*pairs)))
+    sketches = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n"))
+    # Every profiled column gets a row, even when the input has no rows at all.
+    names = staged.sparkSession.createDataFrame([(c,) for c in [*columns, "employee_key"]], "column_name string")
+    return names.join(F.broadcast(sketches), "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_distinct")
+    )
 
 
 def profile_by_fiscal_year(staged: DataFrame, column: str = "base_salary") -> DataFrame:
