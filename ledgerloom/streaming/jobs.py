@@ -12,6 +12,8 @@ from ledgerloom.plans.catalog import Warehouse
 from ledgerloom.schema import MIN_BASE_SALARY, RAW_SCHEMA, RECORD_FIELDS, SRC_FILE, SRC_LINE
 
 TOTALS = "yearly_payroll"
+# Files per micro-batch for jobs whose result does not depend on how arrivals are batched.
+BATCH_FILES = 64
 
 
 def extract_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -34,42 +36,48 @@ def _start(df: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQu
     return writer.outputMode("append").start()
 
 
-def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, once: bool = True,
+                  files_per_trigger: int = BATCH_FILES) -> StreamingQuery:
     """Append every landed row, null tokens turned into nulls, to the staging folder ``sink``.
 
     The file sink's commit log makes each batch land exactly once across restarts.
     """
-    return _start(stage_extracts(extract_stream(spark, landing)), sink, checkpoint, once)
+    return _start(stage_extracts(extract_stream(spark, landing, files_per_trigger)), sink, checkpoint, once)
 
 
 def first_arrival_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                          once: bool = True) -> StreamingQuery:
     """Append the first arrival of every (src_file, src_line); later copies and re-sent files
-    are dropped. The seen keys live in the state store, so restarts forget nothing."""
-    rows = extract_stream(spark, landing).dropDuplicates([SRC_FILE, SRC_LINE])
+    are dropped. The seen keys live in the state store, so restarts forget nothing.
+
+    Each micro-batch reads one landed file (one arrival), oldest first, so the first copy the
+    state store sees of a line is its earliest arrival.
+    """
+    rows = extract_stream(spark, landing, files_per_trigger=1).dropDuplicates([SRC_FILE, SRC_LINE])
     return _start(rows, sink, checkpoint, once)
 
 
-def _clean_stream(spark: SparkSession, landing: str, min_salary=MIN_BASE_SALARY) -> DataFrame:
-    typed = type_records(stage_extracts(extract_stream(spark, landing)))
+def _clean_stream(spark: SparkSession, landing: str, files_per_trigger: int,
+                  min_salary=MIN_BASE_SALARY) -> DataFrame:
+    typed = type_records(stage_extracts(extract_stream(spark, landing, files_per_trigger)))
     return add_derived(typed.where(F.col("base_salary") >= F.lit(min_salary)).dropDuplicates(RECORD_FIELDS))
 
 
 def clean_records_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         once: bool = True) -> StreamingQuery:
+                         once: bool = True, files_per_trigger: int = BATCH_FILES) -> StreamingQuery:
     """Append newly cleaned records; a record already seen in any earlier arrival is not repeated."""
-    return _start(_clean_stream(spark, landing), sink, checkpoint, once)
+    return _start(_clean_stream(spark, landing, files_per_trigger), sink, checkpoint, once)
 
 
 def yearly_payroll_stream(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
-                          once: bool = True) -> StreamingQuery:
+                          once: bool = True, files_per_trigger: int = BATCH_FILES) -> StreamingQuery:
     """Keep (fiscal_year, rows, yearly_payroll) of the cleaned records current as files land.
 
     Records are deduplicated across all arrivals before they are counted; every batch
     publishes the complete, small totals table as a new snapshot of ``warehouse``, so a
     replayed batch after a restart republishes the same totals instead of adding twice.
     """
-    totals = _clean_stream(spark, landing).groupBy("fiscal_year").agg(
+    totals = _clean_stream(spark, landing, files_per_trigger).groupBy("fiscal_year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("regular_gross_paid") + F.col("total_ot_paid") + F.col("total_other_pay")).alias("payroll"),
     )
