@@ -24,6 +24,8 @@ MANIFEST = "_manifest"
 
 
 @dataclass(frozen=True)
+
+
 class Part:
     """One folder or file of a table; ``base`` is the table root when ``path`` is a partition."""
 
@@ -182,15 +184,6 @@ def read_parts(spark: SparkSession, name: str, parts: list[Part]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def partition_parts(location: str, column: str, values) -> list[Part]:
-    """Parts of a table written with ``partitionBy(column)``, one per partition value."""
-    parts = []
-    for v in values:
-        label = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-        parts.append(Part(f"{location}/{column}={label}", location))
-    return parts
-
-
 def partition_value(part: Part, column: str) -> str | None:
     """The partition value a part holds (text), or None when the part is not a partition."""
     if part.base is None:

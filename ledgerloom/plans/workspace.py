@@ -30,12 +30,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ledgerloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make reliable ``DataFrame.checkpoint()`` possible, using the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/ledgerloom/checkpoints")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as parquet into a fresh shared folder and read it back.
 
