@@ -24,8 +24,6 @@ MANIFEST = "_manifest"
 
 
 @dataclass(frozen=True)
-
-
 class Part:
     """One folder or file of a table; ``base`` is the table root when ``path`` is a partition."""
 
