@@ -32,77 +32,50 @@ def _unpivot(wide: DataFrame, entries: list[tuple[str, dict[str, Column]]]) -> D
     return wide.select(F.inline(F.array(*structs)))
 
 
-def wide_profile(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS,
-                 money_column: str = "base_salary") -> DataFrame:
-    """One row holding every non-distinct profile figure, from a single scan.
+def column_profile(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
+    """One row per column: (column_name, rows, null_count, any_value, fits_int, fits_bigint,
+    fits_double), judged on values with surrounding white space removed.
 
-    Texts are trimmed (and the money column stripped) once in a projection; the aggregate
-    then counts rows, nulls per column, type fits per column, and the money column's valid,
-    bad and null counts with sum, count, min and max of its valid values.
+    The rows are unpivoted to (column, trimmed value) and grouped by column, so each task
+    keeps sixteen small accumulators and the generated code stays small. Every column gets a
+    row even when the input is empty.
     """
-    pre = staged.select(
-        *[trim_space(F.col(c)).alias(f"t_{i}") for i, c in enumerate(columns)],
-        money_text(F.col(money_column)).alias("m_t"),
-    )
-    flags = pre.select(
-        *[F.col(f"t_{i}") for i in range(len(columns))],
-        *[is_integer_text(F.col(f"t_{i}")).alias(f"i_{i}") for i in range(len(columns))],
-        F.col("m_t").isNull().alias("m_null"),
-        is_decimal_text(F.col("m_t"), exponent=True).alias("m_ok"),
-        money_from_text(F.col("m_t")).alias("m_v"),
-    )
-
-    def fits(i: int, cond: Column) -> Column:
-        return F.coalesce(F.bool_and(F.col(f"t_{i}").isNull() | cond), F.lit(True))
-
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i in range(len(columns)):
-        t = F.col(f"t_{i}")
-        aggs += [
-            F.count_if(t.isNull()).alias(f"n_{i}"),
-            (F.count(t) > 0).alias(f"any_{i}"),
-            fits(i, F.col(f"i_{i}") & t.try_cast("int").isNotNull()).alias(f"int_{i}"),
-            fits(i, F.col(f"i_{i}") & t.try_cast("bigint").isNotNull()).alias(f"bigint_{i}"),
-            fits(i, is_decimal_text(t, exponent=True)).alias(f"double_{i}"),
-        ]
-    aggs += [
-        F.count_if(F.col("m_ok")).alias("valid"),
-        F.count_if(~F.col("m_null") & ~F.col("m_ok")).alias("bad"),
-        F.count_if(F.col("m_null")).alias("nulls"),
-        F.sum("m_v").alias("m_sum"),
-        F.count("m_v").alias("m_n"),
-        F.min("m_v").alias("min_value"),
-        F.max("m_v").alias("max_value"),
-    ]
-    wide = flags.agg(*aggs)
-    avg = F.when(F.col("m_n") > 0, F.round(F.col("m_sum") / F.col("m_n"), 2)).otherwise(F.lit(0)).cast("double")
-    return wide.withColumn("avg_value", avg)
+    pairs = [F.struct(F.lit(i).alias("c"), trim_space(F.col(n)).alias("t")) for i, n in enumerate(columns)]
+    long = staged.select(F.inline(F.array(*pairs))).select("c", "t", is_integer_text(F.col("t")).alias("i"))
+    t = F.col("t")
 
+    def fits(cond: Column) -> Column:
+        return F.coalesce(F.bool_and(t.isNull() | cond), F.lit(True))
 
-def _shape(wide: DataFrame, columns: list[str]) -> DataFrame:
-    return wide.select("rows", F.lit(len(columns)).cast("int").alias("columns"))
-
-
-def _types(wide: DataFrame, columns: list[str]) -> DataFrame:
-    entries = []
-    for i, c in enumerate(columns):
-        t = (
-            F.when(~F.col(f"any_{i}"), "string")
-            .when(F.col(f"int_{i}"), "int")
-            .when(F.col(f"bigint_{i}"), "bigint")
-            .when(F.col(f"double_{i}"), "double")
-            .otherwise("string")
-        )
-        entries.append((c, {"inferred_type": t}))
-    return _unpivot(wide, entries)
+    grouped = long.groupBy("c").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(t.isNull()).alias("null_count"),
+        (F.count(t) > 0).alias("any_value"),
+        fits(F.col("i") & t.try_cast("int").isNotNull()).alias("fits_int"),
+        fits(F.col("i") & t.try_cast("bigint").isNotNull()).alias("fits_bigint"),
+        fits(is_decimal_text(t, exponent=True)).alias("fits_double"),
+    )
+    names = staged.sparkSession.createDataFrame(list(enumerate(columns)), "c int, column_name string")
+    return names.join(F.broadcast(grouped), "c", "left").select(
+        "c",
+        "column_name",
+        F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.col("null_count"), F.lit(0)).alias("null_count"),
+        F.coalesce(F.col("any_value"), F.lit(False)).alias("any_value"),
+        F.coalesce(F.col("fits_int"), F.lit(True)).alias("fits_int"),
+        F.coalesce(F.col("fits_bigint"), F.lit(True)).alias("fits_bigint"),
+        F.coalesce(F.col("fits_double"), F.lit(True)).alias("fits_double"),
+    )
 
 
-def _nulls(wide: DataFrame, columns: list[str]) -> DataFrame:
-    entries = [
-        (c, {"null_count": F.col(f"n_{i}"), "null_pct": rounded_percent(F.col(f"n_{i}"), F.col("rows"))})
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot(wide, entries)
+def _inferred_type() -> Column:
+    return (
+        F.when(~F.col("any_value"), "string")
+        .when(F.col("fits_int"), "int")
+        .when(F.col("fits_bigint"), "bigint")
+        .when(F.col("fits_double"), "double")
+        .otherwise("string")
+    )
 
 
 def profile_shape(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
@@ -113,7 +86,7 @@ def profile_shape(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> Da
 def profile_types(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """(column_name, inferred_type): the narrowest of int, bigint, double, string that every
     non-null value (trimmed) fits, judged over all rows; no values at all gives string."""
-    return _types(wide_profile(staged, columns), columns)
+    return column_profile(staged, columns).select("column_name", _inferred_type().alias("inferred_type"))
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:
@@ -125,8 +98,8 @@ def rounded_percent(part: Column, whole: Column) -> Column:
 
 def profile_nulls(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """(column_name, null_count, null_pct) for every payload column."""
-    aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(columns)]
-    return _nulls(staged.agg(*aggs), columns)
+    prof = column_profile(staged, columns)
+    return prof.select("column_name", "null_count", rounded_percent(F.col("null_count"), F.col("rows")).alias("null_pct"))
 
 
 def profile_duplicates(staged: DataFrame, columns: list[str] = PAYLOAD_COLUMNS) -> DataFrame:
@@ -146,11 +119,13 @@ def money_stats(staged: DataFrame, column: str = "base_salary") -> DataFrame:
     """
     text = staged.select(money_text(F.col(column)).alias("_t"))
     flags = text.select(
+        F.lit(1).alias("_one"),
         F.col("_t").isNull().alias("_null"),
         is_decimal_text(F.col("_t"), exponent=True).alias("_ok"),
         money_from_text(F.col("_t")).alias("_v"),
     )
     return flags.agg(
+        F.count("_one").alias("rows"),
         F.count_if(F.col("_ok")).alias("valid"),
         F.count_if(~F.col("_null") & ~F.col("_ok")).alias("bad"),
         F.count_if(F.col("_null")).alias("nulls"),
@@ -245,40 +220,41 @@ def _report_rows(df: DataFrame, rows: list[tuple]) -> DataFrame:
 def profile_report(staged: DataFrame, money_column: str = "base_salary") -> DataFrame:
     """(section, column_name, metric, value) combining every profile as text.
 
-    Three passes over the rows: one wide aggregate (shape, types, nulls, salary figures), one
-    distinct count per category column, and one grouping for duplicates. Counts are integers,
-    null_pct has one decimal and salary figures two; a null statistic has a null value.
+    Four passes over the rows: the money column's statistics (which also count the rows), the
+    per-column profile, one grouping for duplicates and the distinct counts. Counts are
+    integers, null_pct has one decimal and salary figures two; a null statistic has a null value.
     """
     c = F.col
-    wide = wide_profile(staged, PAYLOAD_COLUMNS, money_column)
-    rows = [("shape", None, "rows", c("rows")), ("shape", None, "columns", F.lit(len(PAYLOAD_COLUMNS)))]
-    for i, name in enumerate(PAYLOAD_COLUMNS):
-        t = (
-            F.when(~c(f"any_{i}"), "string")
-            .when(c(f"int_{i}"), "int")
-            .when(c(f"bigint_{i}"), "bigint")
-            .when(c(f"double_{i}"), "double")
-            .otherwise("string")
-        )
-        rows.append(("types", name, "type", t))
-    for i, name in enumerate(PAYLOAD_COLUMNS):
-        rows.append(("nulls", name, "null_count", c(f"n_{i}")))
-        rows.append(("nulls", name, "null_pct", rounded_percent(c(f"n_{i}"), c("rows")).cast("decimal(5,1)")))
-    rows += [
-        ("salary", money_column, "valid", c("valid")),
-        ("salary", money_column, "bad", c("bad")),
-        ("salary", money_column, "nulls", c("nulls")),
-        ("salary", money_column, "avg", c("avg_value").cast("decimal(38,2)")),
-        ("salary", money_column, "min", c("min_value")),
-        ("salary", money_column, "max", c("max_value")),
-    ]
-    from_wide = _report_rows(wide, rows)
+    money = money_stats(staged, money_column)
+    top = _report_rows(
+        money,
+        [
+            ("shape", None, "rows", c("rows")),
+            ("shape", None, "columns", F.lit(len(PAYLOAD_COLUMNS))),
+            ("salary", money_column, "valid", c("valid")),
+            ("salary", money_column, "bad", c("bad")),
+            ("salary", money_column, "nulls", c("nulls")),
+            ("salary", money_column, "avg", c("avg_value").cast("decimal(38,2)")),
+            ("salary", money_column, "min", c("min_value")),
+            ("salary", money_column, "max", c("max_value")),
+        ],
+    )
+    per_column = column_profile(staged, PAYLOAD_COLUMNS).select(
+        F.inline(F.array(
+            F.struct(F.lit("types").alias("section"), c("column_name"), F.lit("type").alias("metric"),
+                     _inferred_type().alias("value")),
+            F.struct(F.lit("nulls").alias("section"), c("column_name"), F.lit("null_count").alias("metric"),
+                     c("null_count").cast("string").alias("value")),
+            F.struct(F.lit("nulls").alias("section"), c("column_name"), F.lit("null_pct").alias("metric"),
+                     rounded_percent(c("null_count"), c("rows")).cast("decimal(5,1)").cast("string").alias("value")),
+        ))
+    )
     dups = _report_rows(profile_duplicates(staged), [("duplicates", None, "duplicate_rows", c("duplicate_rows"))])
     card = profile_cardinality(staged).select(
         F.lit("cardinality").alias("section"), "column_name", F.lit("distinct_values").alias("metric"),
         c("distinct_values").cast("string").alias("value"),
     )
-    return reduce(lambda a, b: a.unionByName(b), [from_wide, dups, card])
+    return reduce(lambda a, b: a.unionByName(b), [top, per_column, dups, card])
 
 
 def money_values(staged: DataFrame, columns: list[str] = MONEY_COLUMNS) -> DataFrame:
