@@ -19,9 +19,16 @@ def is_money(c: Column) -> Column:
     return is_decimal_text(money_text(c), exponent=True)
 
 
+# A number whose digits are all zero: zero whatever its exponent (the decimal cast would
+# reject zero with a very large exponent).
+ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?\d+)?$"
+
+
 def money_from_text(s: Column, dtype=MONEY_TYPE) -> Column:
     """Money from text already stripped by ``money_text``; null when it is not a number."""
-    return F.when(is_decimal_text(s, exponent=True), s.try_cast(dtype))
+    return F.when(s.rlike(ZERO_PATTERN), F.lit(0).cast(dtype)).when(
+        is_decimal_text(s, exponent=True), s.try_cast(dtype)
+    )
 
 
 def parse_money(c: Column, dtype=MONEY_TYPE) -> Column:

@@ -27,7 +27,11 @@ def _is_money(x: str) -> str:
 
 
 def _money(x: str) -> str:
-    return f"(CASE WHEN {_is_money(x)} THEN TRY_CAST({_money_text(x)} AS DECIMAL(18,2)) END)"
+    zero = rf"regexp_full_match({_money_text(x)}, '[+-]?(0+(\.0*)?|\.0+)([eE][+-]?\d+)?')"
+    return (
+        f"(CASE WHEN {zero} THEN CAST(0 AS DECIMAL(18,2)) "
+        f"WHEN {_is_money(x)} THEN TRY_CAST({_money_text(x)} AS DECIMAL(18,2)) END)"
+    )
 
 
 def _hours(x: str) -> str:

@@ -100,3 +100,57 @@ def test_format_currency(spark, value, label):
 def test_format_millions(spark):
     got = _apply(spark, format_millions, [-5.0, 0.0, 400_000.0, 1.2e9, 2_500_000.0], "double")
     assert got == ["$0M", "$0M", "$0M", "$1200M", "$2M"]
+
+
+def _python_money(text):
+    """Independent statement of the money rule, for comparison."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    if text is None:
+        return None
+    s = text.replace("$", "").replace(",", "").strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", s):
+        return None
+    try:
+        value = Decimal(s).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return value if abs(value) < Decimal("1e16") else None
+
+
+def _python_date(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", text)
+    parts = (int(m.group(3)), int(m.group(1)), int(m.group(2))) if m else None
+    if parts is None:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", text)
+        parts = (int(m.group(1)), int(m.group(2)), int(m.group(3))) if m else None
+    if parts is None:
+        return None
+    try:
+        d = dt.date(*parts)
+    except ValueError:
+        return None
+    return d if dt.date(1677, 9, 22) <= d <= dt.date(2262, 4, 11) else None
+
+
+def test_money_and_dates_match_a_brute_force_rule(spark):
+    import random
+
+    rng = random.Random(20240)
+    alphabet = "0123456789$,.-+eE xa\t"
+    money = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    money += [f"${rng.randint(-10**6, 10**6) / 1000:,.3f}" for _ in range(500)]
+    dates = [f"{rng.randint(0, 13)}/{rng.randint(0, 32)}/{rng.choice([1600, 1677, 1999, 2000, 2262, 2263, 9999])}"
+             for _ in range(1500)]
+    dates += [f"{rng.randint(1600, 2300)}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}" for _ in range(1500)]
+    df = spark.createDataFrame([(i, m, d) for i, (m, d) in enumerate(zip(money, dates + [None] * len(money)))],
+                               "i int, m string, d string")
+    got = df.orderBy("i").select(parse_money(F.col("m")), parse_date(F.col("d"))).collect()
+    for (gm, gd), m, d in zip(got, money, dates + [None] * len(money)):
+        assert gm == _python_money(m), m
+        assert gd == _python_date(d), d
