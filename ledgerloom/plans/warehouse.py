@@ -9,7 +9,9 @@ and read back, which also cuts lineage so a lost executor never recomputes the w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import clean_records
@@ -32,6 +34,7 @@ from ledgerloom.schema import (
     WAREHOUSE_TABLES,
 )
 
+LOG = logging.getLogger("ledgerloom")
 STAGING = "staging_payroll"
 FACT = "fact_payroll"
 REGISTRY = "loaded_extracts"
@@ -68,8 +71,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def stage(wh: Warehouse, raw: DataFrame) -> tuple[list[Part], DataFrame]:
-    """Write the staging table (all landed rows, null tokens as nulls) and return it read back."""
-    return _persist(wh, STAGING, stage_extracts(raw))
+    """Write the staging table (all landed rows, null tokens as nulls) and return it read back.
+
+    The number of staged rows is counted while the rows are written (an observed metric, no
+    extra pass) and logged.
+    """
+    observed = Observation("staged_rows")
+    parts = wh.write_table(STAGING, stage_extracts(raw).observe(observed, F.count(F.lit(1)).alias("rows")))
+    LOG.info("staged %s rows into %s", observed.get.get("rows"), parts[0].path)
+    return parts, read_parts(wh.spark, STAGING, parts)
 
 
 def rebuild(wh: Warehouse, raw: DataFrame) -> DataFrame:

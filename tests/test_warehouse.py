@@ -187,3 +187,12 @@ def test_small_path_numbers_like_the_distributed_path(spark):
     assert small == dense == large
     small = [(k, i) for i, k in small]
     assert dict(small) == {" a": 7, "B": 8, "a": 9, "b": 10, None: 11}
+
+
+def test_staging_reports_row_count(spark, raw, workdir, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="ledgerloom"):
+        parts, staged = W.stage(Warehouse(spark, f"{workdir}/wh"), raw)
+    assert staged.count() == raw.count()
+    assert f"staged {raw.count()} rows" in caplog.text
