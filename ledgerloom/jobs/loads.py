@@ -39,7 +39,8 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _build_one(spark: SparkSession, folder: str, dim: Dimension) -> DataFrame:
-    wh = fresh_warehouse(spark, dim.table)
+    """Build one dimension from the landed rows and replace it in a copy of the warehouse."""
+    wh = seeded_warehouse(spark, folder, dim.table)
     parts = wh.write_table(dim.table, build_dimension(clean(staged_rows(spark, folder)), dim))
     wh.commit({dim.table: parts})
     return read_parts(spark, dim.table, parts)
