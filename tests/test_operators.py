@@ -111,3 +111,15 @@ def test_missing_payload_column_reads_null(spark):
     staged = stage_extracts(raw)
     assert staged.columns[3:] == PAYLOAD_COLUMNS
     assert staged.first().mid_init is None
+
+
+def test_rounded_percent_matches_decimal_half_up(spark):
+    from decimal import ROUND_HALF_UP
+
+    cases = [(n, rows) for rows in (1, 3, 7, 8, 16, 40, 80, 333, 1000, 1999) for n in range(0, rows + 1)]
+    df = spark.createDataFrame(cases, "n long, rows long")
+    got = [r[0] for r in df.select(P.rounded_percent(F.col("n"), F.col("rows"))).collect()]
+    for (n, rows), value in zip(cases, got):
+        expected = (Decimal(100 * n) / Decimal(rows)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        assert Decimal(str(value)) == expected, (n, rows)
+    assert df.limit(1).select(P.rounded_percent(F.lit(0), F.lit(0))).first()[0] is None
