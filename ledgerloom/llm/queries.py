@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import byte_bpe, exact_dedup, mixing, simhash
+from ledgerloom.llm import personal_data as personal_data_spans
 from ledgerloom.llm.text import documents
 
 
@@ -41,3 +42,13 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all documents with its text."""
     found = exact_dedup.find_duplicates(documents(spark, folder))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts of the most common kinds."""
+    found = personal_data_spans.find_personal_data(documents(spark, folder))
+    base = personal_data_spans.BASE_KINDS
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(personal_data_spans.span_list(*base), 256).alias("base_sha256"),
+        personal_data_spans.span_list(*[k.name for k in personal_data_spans.KINDS]).alias("spans"))
