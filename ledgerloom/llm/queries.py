@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, exact_dedup, mixing, simhash
+from ledgerloom.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash, toxicity
 from ledgerloom.llm import personal_data as personal_data_spans
 from ledgerloom.llm.text import documents
+from ledgerloom.sources.tables import table_path
 
 
 def rank_file() -> str:
@@ -52,3 +53,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(personal_data_spans.span_list(*base), 256).alias("base_sha256"),
         personal_data_spans.span_list(*[k.name for k in personal_data_spans.KINDS]).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of four fifths of them."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    judged = quality_rules.judge_quality(documents(spark, folder), labels)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "rule")
