@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash, toxicity
+from ledgerloom.llm import byte_bpe, exact_dedup, line_dedup, mixing, passages, quality_rules, simhash, toxicity
 from ledgerloom.llm import personal_data as personal_data_spans
 from ledgerloom.llm.text import documents
 from ledgerloom.sources.tables import table_path
@@ -72,3 +72,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_quality(documents(spark, folder), labels)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "rule")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents hold."""
+    return passages.shared_passages(documents(spark, folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines to remove because an earlier place already holds them."""
+    return line_dedup.repeated_lines(documents(spark, folder))
