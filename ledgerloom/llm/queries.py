@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, exact_dedup, line_dedup, mixing, passages, quality_rules, simhash, toxicity
+from ledgerloom.llm import (
+    byte_bpe, exact_dedup, language_model, line_dedup, mixing, passages, quality_rules, simhash, toxicity,
+)
 from ledgerloom.llm import personal_data as personal_data_spans
 from ledgerloom.llm.text import documents
 from ledgerloom.sources.tables import table_path
@@ -82,3 +84,13 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines to remove because an earlier place already holds them."""
     return line_dedup.repeated_lines(documents(spark, folder))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is to a model learned from six sevenths of them."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.train_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
