@@ -61,8 +61,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from the labels of four fifths of them."""
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")

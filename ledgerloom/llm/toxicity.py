@@ -25,10 +25,11 @@ PREFIX_BYTES = (4, 5, 6)
 # on average, this also bounds the lexicon: at most that number divided by the share.
 MIN_TOXIC_SHARE = 0.02
 MIN_TOXIC_TEXTS = 3
-# Of the texts that hold a feature, at least this share must be toxic, and its use must differ between
-# the classes by this many standard deviations (signed root of the likelihood ratio over texts).
+# Of the texts that hold a feature, at least this share must be toxic. The difference between the
+# classes must also be larger than the largest that so many features would show by chance.
 MIN_PRECISION = 0.8
-MIN_DEVIATIONS = 3.5
+# Labelled texts to learn from: those whose ids come first in hash order.
+TRAINING_TEXTS = 40_000
 # Chance probability of a best passage at which a text counts as likely toxic as not.
 EVEN_CHANCE = 0.01
 _PRIOR_TOKENS = 1000.0
@@ -135,19 +136,26 @@ def _count_features(frames):
         yield pd.DataFrame([(f, *n) for f, n in counts.items()], columns=["feature", *_COUNTS])
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of all rows; rows with a null label are passed over.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_TEXTS, id_col: str = "doc_id",
+                 text_col: str = "text") -> ToxicityModel:
+    """Learn from the whole texts of up to ``rows`` documents with a label ``toxic`` of 0 or 1.
 
-    Repeated texts with one label count once, or a much copied text would make its words look telling.
-    Without toxic or clean texts the lexicon is empty and every text is clean.
+    Other labels and null ids are passed over. Repeated texts with one label count once, or a much
+    copied text would make its words look telling. Without toxic or clean texts the lexicon is empty
+    and every text is clean.
     """
-    rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    once = materialize(rows.dropDuplicates(["text", "toxic"]), "labelled-texts")
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    labelled = materialize(texts.join(F.broadcast(sample), "doc_id"), "labelled-texts")
+    first = labelled.groupBy(F.sha2("text", 256), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    once = labelled.join(F.broadcast(first), "doc_id", "left_semi")
     n_texts, n_toxic = once.agg(F.count(F.lit(1)), F.count_if(F.col("toxic") == 1)).first()
     counts = once.mapInPandas(_count_features, "feature binary, " + ", ".join(f"{c} long" for c in _COUNTS))
     counts = materialize(counts.groupBy("feature").agg(*[F.sum(c).alias(c) for c in _COUNTS]), "feature-counts")
     whole = F.substr("feature", F.length("feature"), F.lit(1)) == F.lit(b" ")
     all_toxic, all_clean = counts.where(whole).agg(F.sum("toxic"), F.sum("clean")).first()
+    by_chance = 2 * math.log(max(2, counts.count()))
     if not all_toxic or not all_clean:
         return ToxicityModel({}, 0.0)
 
@@ -161,7 +169,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     ratio = 2 * (surprise("toxic_texts", n_toxic / n_texts) + surprise("clean_texts", 1 - n_toxic / n_texts))
     words = counts.where(F.col("toxic_texts") >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic)).where(
-        (F.col("toxic_texts") >= MIN_PRECISION * texts) & (ratio >= MIN_DEVIATIONS**2)
+        (F.col("toxic_texts") >= MIN_PRECISION * texts) & (ratio >= by_chance)
     ).select("feature", "toxic", "clean", odds.alias("odds")).collect()
     lexicon = {bytes(w.feature): w.odds for w in words}
     toxic, clean = (sum(w[c] for w in words if bytes(w.feature).endswith(b" ")) for c in ("toxic", "clean"))
