@@ -8,14 +8,14 @@ from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.plans.catalog import Warehouse, seed_warehouse
 from ledgerloom.plans.workspace import new_run_folder
 from ledgerloom.schema import WAREHOUSE_TABLES
-from ledgerloom.sources.tables import read_folder_table, spread, table_path
+from ledgerloom.sources.tables import read_folder_table, table_path
 
 RAW = "payroll_raw"
 
 
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed extract rows, spread over the session's cores when stored as few large blocks."""
-    return spread(read_folder_table(spark, folder, RAW))
+    """Landed extract rows."""
+    return read_folder_table(spark, folder, RAW)
 
 
 def staged_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,18 +19,6 @@ from ledgerloom.plans.workspace import new_run_folder
 
 _PART = "__part"
 _POS = "__pos"
-# Largest row count numbered by a single sorted window when the caller asks for a size check.
-SMALL_ROWS = 100_000
-
-
-def assign_small_or_dense_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 1,
-                              small_rows: int = SMALL_ROWS) -> DataFrame:
-    """Like ``assign_dense_ids``, but a set proven to hold at most ``small_rows`` rows (by a
-    bounded count) is numbered with one sorted window instead of the distributed passes."""
-    if df.limit(small_rows + 1).count() <= small_rows:
-        w = Window.orderBy(*order)
-        return df.withColumn(id_col, (F.row_number().over(w) + F.lit(int(start) - 1)).cast("long"))
-    return assign_dense_ids(df, order, id_col, start)
 
 
 def assign_dense_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 1,

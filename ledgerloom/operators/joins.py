@@ -1,22 +1,8 @@
-"""Join helpers: null-safe equi-joins and broadcasts behind a checked size bound."""
+"""Null-safe equi-joins. Which side is broadcast, if any, is left to the planner, which knows sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a row count proves it small, else ``df`` unchanged.
-
-    The count reads the (small) side once; for parquet dimensions it is answered from file
-    metadata. Above the bound the join is left to the planner and adaptive execution.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",

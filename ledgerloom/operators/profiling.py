@@ -288,12 +288,13 @@ def late_arrivals(raw: DataFrame, late_after_days: int = 365) -> DataFrame:
     """(src_file, received_at, rows, fiscal_year, lateness_days, is_late) per arrival.
 
     Fiscal year N closes at N-07-01 00:00; lateness is whole days (rounded down) from then to
-    the arrival and may be negative.
+    the arrival and may be negative. Years that no timestamp can hold have no lateness.
     """
     arrivals = raw.groupBy(SRC_FILE, RECEIVED_AT).agg(
         F.count(F.lit(1)).alias("rows"), F.max(parse_fiscal_year(F.col("fiscal_year"))).alias("fiscal_year")
     )
-    closes = F.make_timestamp_ntz(F.col("fiscal_year"), F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    year = F.when(F.col("fiscal_year").between(1, 9999), F.col("fiscal_year"))
+    closes = F.make_timestamp_ntz(year, F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     micros = F.timestamp_diff("MICROSECOND", closes, F.col(RECEIVED_AT))
     days = F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
     return arrivals.select(

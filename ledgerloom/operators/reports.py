@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.labels import format_currency, format_millions
 from ledgerloom.functions.text import canonical_text
 from ledgerloom.operators.aggregation import pivot_matrix, star_aggregate, top_k, top_k_per_group
-from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.schema import AGENCY, LOCATION, TIME, TITLE
 
 def payroll_amount():
@@ -215,7 +214,7 @@ def approx_salary_percentiles(fact: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def approx_distinct_employees_by_year(fact: DataFrame, dim_time: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(fiscal_year, rows, approx_employees) with HyperLogLog++ sketches (relative error ``rsd``)."""
-    joined = fact.join(bounded_broadcast(dim_time.select("time_id", "fiscal_year")), "time_id", "inner")
+    joined = fact.join(dim_time.select("time_id", "fiscal_year"), "time_id", "inner")
     return joined.groupBy("fiscal_year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("employee_id", rsd).cast("double").alias("approx_employees"),

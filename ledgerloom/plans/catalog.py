@@ -21,6 +21,7 @@ from ledgerloom.schema import TABLE_SCHEMAS
 from ledgerloom.sources.tables import conform
 
 MANIFEST = "_manifest"
+DRAFTS = "_drafts"
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,9 @@ class Warehouse:
                base_version: int | None = None) -> int:
         """Write the next manifest: ``changes`` replace a table's parts, ``appends`` add parts.
 
-        Tables not mentioned keep their parts. Fails if another commit took the next version.
+        Tables not mentioned keep their parts. The manifest is written as a draft and then renamed,
+        so a commit that stops midway leaves nothing in the way of the next one. Fails if another
+        commit took the next version.
         """
         version, current = self.snapshot(refresh=True)
         if base_version is not None and base_version != version:
@@ -132,10 +135,21 @@ class Warehouse:
             else:
                 rows.append((name, None, None))
         manifest = self.spark.createDataFrame(rows, "table string, path string, base string")
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/version={nxt}")
+        draft = f"{self.root}/{DRAFTS}/{uuid.uuid4().hex}"
+        manifest.coalesce(1).write.json(draft)
+        self._rename(draft, f"{self.root}/{MANIFEST}/version={nxt}")
         self._snapshot = (nxt, merged)
         return nxt
 
+    def _rename(self, source: str, target: str) -> None:
+        """Move a folder; an existing target is an error and stays as it is."""
+        fs = self.spark._jvm.org.apache.hadoop.fs
+        old, new = fs.Path(source), fs.Path(target)
+        context = fs.FileContext.getFileContext(new.toUri(), self.spark._jsc.hadoopConfiguration())
+        context.mkdir(new.getParent(), fs.permission.FsPermission.getDirDefault(), True)
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+        context.rename(old, new, no_options)
+
     def write_table(self, name: str, df: DataFrame) -> list[Part]:
         """Write ``df`` as a new version folder of ``name``; the caller commits the parts."""
         location = self.new_location(name)

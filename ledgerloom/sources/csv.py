@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import CSV_HEADERS, PAYLOAD_COLUMNS, SRC_FILE
 
 
+def files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files grouped by their first line, so that each group shares its column order."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"),
+                                          F.col("_metadata.file_block_start").alias("block"),
+                                          F.monotonically_increasing_id().alias("at"))
+    # Ids rise within a block, so the smallest one of a file's first block is its header line.
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [sorted(r.files) for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
 def read_extract_csv(
     spark: SparkSession,
     paths,
     headers: dict[str, str] = CSV_HEADERS,
     mode: str = "PERMISSIVE",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered, quoted extract files as text, one row per data line.
 
-    Every cell stays a string exactly as written (no trimming, no type inference); the header
-    names map to payload columns, so column order in the file does not matter and a column the
-    file lacks reads as null. ``src_file`` is the file name. ``mode`` is passed to the CSV reader
-    (``FAILFAST`` rejects short or long lines instead of padding them).
+    Every cell stays a string exactly as written (no trimming, no type inference). Each file is bound
+    by its own header, so the column order may differ between files and a column that a file lacks
+    reads as null. ``src_file`` is the file name. ``mode`` is passed to the CSV reader (``FAILFAST``
+    rejects short or long lines instead of padding them). ``multi_line`` allows line breaks inside
+    quoted fields, at the price of one task per file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode)
     )
-    raw = reader.csv(paths)
-    present = {h: h for h in raw.columns}
-    cols = []
-    for header, name in headers.items():
-        if header in present:
-            cols.append(F.col(f"`{header}`").alias(name))
-        elif name in present:
-            cols.append(F.col(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    out = raw.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias(SRC_FILE),
-        *cols,
-    )
-    return out.select(SRC_FILE, *PAYLOAD_COLUMNS)
+    return reduce(DataFrame.unionByName,
+                  [_bind(reader.csv(files), headers) for files in files_by_header(spark, paths)])
+
 
+def _bind(raw: DataFrame, headers: dict[str, str]) -> DataFrame:
+    cols = [F.element_at(F.split(F.input_file_name(), "/"), -1).alias(SRC_FILE)]
+    for header, name in headers.items():
+        found = next((c for c in (header, name) if c in raw.columns), None)
+        cols.append((F.lit(None).cast("string") if found is None else F.col(f"`{found}`")).alias(name))
+    return raw.select(*cols).select(SRC_FILE, *PAYLOAD_COLUMNS)

@@ -26,19 +26,6 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input with fewer partitions than the session has cores over all of them.
-
-    A table stored as one file with one row group scans as a single task, so every later
-    row-by-row step would run on one core. Large inputs already scan as many partitions and
-    are returned unchanged, without a shuffle. Only the planned partition count is read.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, conformed to its declared schema when the package knows it."""
     return conform(spark.read.parquet(table_path(folder, name)), name)

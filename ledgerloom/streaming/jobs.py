@@ -14,18 +14,23 @@ from ledgerloom.schema import MIN_BASE_SALARY, RAW_SCHEMA, RECORD_FIELDS, SRC_FI
 TOTALS = "yearly_payroll"
 # Files per micro-batch for jobs whose result does not depend on how arrivals are batched.
 BATCH_FILES = 64
+# The file source skips files older than this compared with the newest it has read. An extract may
+# keep an old modification time, so none may be skipped; the list of seen files grows in return.
+KEEP_FILES = "36500d"
 
 
 def extract_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed extract rows as a stream, oldest file first, ``files_per_trigger`` files per batch.
 
     Each landed file is one arrival, so with the default of one file per trigger every
-    micro-batch holds exactly one arrival, in landing order.
+    micro-batch holds exactly one arrival, in landing order. The source remembers files by path, so
+    an extract that is sent again must land under a new name.
     """
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", KEEP_FILES)
         .parquet(landing)
     )
 

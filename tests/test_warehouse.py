@@ -96,11 +96,14 @@ def test_interrupted_publish_leaves_old_snapshot(spark, odd, workdir):
     version, tables = wh.snapshot()
     # A publish that wrote new table folders but stopped before committing its manifest.
     wh.write_table("dim_agency", wh.read("dim_agency").limit(1))
-    os.makedirs(f"{workdir}/wh/_manifest/version={version + 1}/_temporary/0", exist_ok=True)
+    os.makedirs(f"{workdir}/wh/_drafts/stopped/_temporary/0", exist_ok=True)
     reader = Warehouse(spark, f"{workdir}/wh")
     again_version, again = reader.snapshot()
     assert (again_version, again) == (version, tables)
     assert reader.read("dim_agency").count() == read_folder_table(spark, odd, "dim_agency").count()
+    # The next commit is not held up by what the stopped one left.
+    assert reader.commit({"dim_agency": reader.write_table("dim_agency", reader.read("dim_agency").limit(2))}) == version + 1
+    assert Warehouse(spark, f"{workdir}/wh").read("dim_agency").count() == 2
 
 
 def test_rebuild_twice_gives_same_tables(spark, raw, workdir):
@@ -173,20 +176,22 @@ def test_create_star_schema_and_sql(spark, odd, workdir):
     assert n == expected
 
 
-def test_small_path_numbers_like_the_distributed_path(spark):
-    from ledgerloom.operators.identity import assign_small_or_dense_ids
-
+def test_dense_ids_follow_code_points_with_nulls_last(spark):
     df = spark.createDataFrame([(None,), ("b",), ("a",), ("B",), (" a",)], "k string")
-    order = [F.col("k").asc_nulls_last()]
-    def ids(frame):
-        return sorted((r["id"], r["k"]) for r in frame.collect())
-
-    small = ids(assign_small_or_dense_ids(df, order, "id", start=7))
-    dense = ids(assign_dense_ids(df, order, "id", start=7))
-    large = ids(assign_small_or_dense_ids(df, order, "id", start=7, small_rows=2))
-    assert small == dense == large
-    small = [(k, i) for i, k in small]
-    assert dict(small) == {" a": 7, "B": 8, "a": 9, "b": 10, None: 11}
+    rows = assign_dense_ids(df, [F.col("k").asc_nulls_last()], "id", start=7).collect()
+    assert {r["k"]: r["id"] for r in rows} == {" a": 7, "B": 8, "a": 9, "b": 10, None: 11}
+
+
+def test_two_commits_of_one_version_leave_one_winner(spark, odd, workdir):
+    wh = _seed(spark, odd, f"{workdir}/wh")
+    version, _ = wh.snapshot()
+    slow = Warehouse(spark, f"{workdir}/wh")
+    slow.snapshot()
+    small = wh.write_table("dim_agency", wh.read("dim_agency").limit(1))
+    wh.commit({"dim_agency": small})
+    with pytest.raises(Exception, match="(?i)exist"):
+        slow._rename(small[0].path, f"{workdir}/wh/_manifest/version={version + 1}")
+    assert Warehouse(spark, f"{workdir}/wh").read("dim_agency").count() == 1
 
 
 def test_staging_reports_row_count(spark, raw, workdir, caplog):
