@@ -27,7 +27,7 @@ from ledgerloom.llm.text import folded_words
 from ledgerloom.plans.workspace import materialize, new_run_folder
 
 SHARD_BYTES = 24_000_000  # of text, about four million words
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -51,7 +51,7 @@ class LanguageModel:
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
