@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs.common import dims, table, warehouse_tables
+from ledgerloom.jobs.common import dims, staged_rows, table, warehouse_tables
 from ledgerloom.operators import integrity as I
+from ledgerloom.operators.cleaning import clean_records
 from ledgerloom.operators.fact import repeat_groups
 from ledgerloom.schema import TABLE_IDS
 
@@ -24,3 +25,9 @@ def orphan_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_groups(table(spark, folder, "fact_payroll"))
+
+
+def reconcile_warehouse_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and pay per fiscal year in the warehouse against the landed extracts."""
+    return I.reconcile_years(clean_records(staged_rows(spark, folder)), table(spark, folder, "fact_payroll"),
+                             table(spark, folder, "dim_time"))

@@ -11,6 +11,7 @@ from ledgerloom.schema import WAREHOUSE_TABLES
 from ledgerloom.sources.tables import read_folder_table, table_path
 
 RAW = "payroll_raw"
+CSV_FILES = "extract_files"
 
 
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:

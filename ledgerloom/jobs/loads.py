@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.common import (
+    CSV_FILES,
     dims,
     fresh_warehouse,
     raw_rows,
@@ -19,10 +20,12 @@ from ledgerloom.operators.cleaning import rejected_rows
 from ledgerloom.operators.dimensions import added_members, build_dimension, members_long, new_members_long
 from ledgerloom.operators.fact import assign_payroll_ids as number_fact
 from ledgerloom.operators.fact import build_fact_rows, dedupe_fact, denormalize
+from ledgerloom.operators.reports import all_reports
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.catalog import read_parts
 from ledgerloom.plans.workspace import materialize
 from ledgerloom.schema import AGENCY, EMPLOYEE, LOCATION, MEMBER_DIMENSIONS, TIME, TITLE, WAREHOUSE_TABLES, Dimension
+from ledgerloom.sources.csv import rows_of_csv_texts
 
 
 def stage_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,3 +179,27 @@ def rejected_payroll_rows(spark: SparkSession, folder: str) -> DataFrame:
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the six warehouse tables."""
     return W.row_counts(warehouse_tables(spark, folder))
+
+
+def stage_extract_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the data lines of the landed CSV files, each bound by its own header, as the staging table."""
+    wh = fresh_warehouse(spark, "csv-staging")
+    parts, staged = W.stage(wh, rows_of_csv_texts(table(spark, folder, CSV_FILES)))
+    wh.commit({W.STAGING: parts})
+    return staged
+
+
+def csv_to_payroll_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed CSV files to the seven reports, by way of a new warehouse.
+
+    The warehouse also gets a ``load_summary`` table with the row count of every table written.
+    """
+    wh = fresh_warehouse(spark, "csv-warehouse")
+    summary = W.rebuild(wh, rows_of_csv_texts(table(spark, folder, CSV_FILES)))
+    wh.commit({"load_summary": wh.write_table("load_summary", summary)})
+    return all_reports(wh.read(W.FACT), {d.table: wh.read(d.table) for d in MEMBER_DIMENSIONS})
+
+
+def conform_warehouse_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge repeated dimension members and repoint the fact; returns the whole new fact."""
+    return W.conform_members(seeded_warehouse(spark, folder, "conform"))

@@ -479,3 +479,53 @@ TITLE_SALARY_BY_PAY_BASIS = (
     "CAST(sum(f.base_salary) AS DOUBLE) / count(f.base_salary) AS avg_salary "
     "FROM fact_payroll f JOIN dim_title t ON f.title_id = t.title_id GROUP BY 1, 2"
 )
+AGENCY_HEADCOUNT_BY_YEAR = (
+    f"SELECT d.fiscal_year, {_canon('a.agency_name')} AS cleaned_agency, count(DISTINCT f.employee_id) AS employees "
+    "FROM fact_payroll f JOIN dim_agency a ON f.agency_id = a.agency_id JOIN dim_time d ON f.time_id = d.time_id GROUP BY 1, 2"
+)
+AGENCY_STAFF_TURNOVER = (
+    f"WITH s AS (SELECT DISTINCT d.fiscal_year AS y, {_canon('a.agency_name')} AS a, f.employee_id AS e FROM fact_payroll f "
+    "JOIN dim_agency a ON f.agency_id = a.agency_id JOIN dim_time d ON f.time_id = d.time_id "
+    "WHERE f.employee_id IS NOT NULL AND d.fiscal_year IS NOT NULL), "
+    "years AS (SELECT DISTINCT y FROM s WHERE y - 1 IN (SELECT y FROM s)), "
+    "now AS (SELECT * FROM s WHERE y IN (FROM years)), "
+    "before AS (SELECT y + 1 AS y, a, e FROM s WHERE y + 1 IN (FROM years)) "
+    "SELECT coalesce(n.y, b.y) AS fiscal_year, CASE WHEN n.y IS NULL THEN b.a ELSE n.a END AS cleaned_agency, "
+    "count_if(b.y IS NULL) AS joined, count_if(n.y IS NOT NULL AND b.y IS NOT NULL) AS stayed, count_if(n.y IS NULL) AS left_agency "
+    "FROM now n FULL JOIN before b ON n.y = b.y AND n.e = b.e AND coalesce(n.a, chr(1)) = coalesce(b.a, chr(1)) GROUP BY 1, 2"
+)
+_BASIS = _canon("f.pay_basis")
+ANNUALIZED_SALARY_BY_TITLE = (
+    "WITH r AS (SELECT t.title_description AS title, "
+    f"CASE WHEN {_BASIS} IN ('PER ANNUM', 'PRORATED ANNUAL') THEN f.base_salary WHEN {_BASIS} = 'PER HOUR' THEN f.base_salary * 2080 "
+    f"WHEN {_BASIS} = 'PER DAY' THEN f.base_salary * 260 END AS rate FROM fact_payroll f JOIN dim_title t ON f.title_id = t.title_id) "
+    f"SELECT {_canon('title')} AS cleaned_title, count(rate) AS rows, CAST(sum(rate) AS DOUBLE) / nullif(count(rate), 0) AS annual_salary "
+    "FROM r GROUP BY 1"
+)
+RECONCILE_WAREHOUSE_YEARS = (
+    f"WITH {CLEAN_CTES}, b AS (SELECT fiscal_year, 1 AS x, 0 AS w, regular_gross_paid + total_ot_paid + total_other_pay AS pay FROM clean "
+    f"UNION ALL SELECT d.fiscal_year, 0, 1, {_PAY} FROM fact_payroll f LEFT JOIN dim_time d ON f.time_id = d.time_id), "
+    "g AS (SELECT fiscal_year, sum(x)::BIGINT AS xr, sum(w)::BIGINT AS wr, coalesce(sum(pay) FILTER (x = 1), 0) AS xp, "
+    "coalesce(sum(pay) FILTER (w = 1), 0) AS wp FROM b GROUP BY 1) "
+    "SELECT fiscal_year, xr AS extract_rows, wr AS warehouse_rows, xp::DOUBLE AS extract_payroll, wp::DOUBLE AS warehouse_payroll, "
+    "xr = wr AND xp = wp AS matches FROM g"
+)
+
+
+def _kept(dim: str, id_col: str, same: list[str]) -> str:
+    """The fact's id of ``dim`` after merging members that are equal in ``same``."""
+    match = " AND ".join(f"{x.format('k')} IS NOT DISTINCT FROM {x.format('m')}" for x in same)
+    return (f"coalesce((SELECT min(k.{id_col}) FROM {dim} m JOIN {dim} k ON {match} WHERE m.{id_col} = f.{id_col}), "
+            f"f.{id_col}) AS {id_col}")
+
+
+CONFORM_WAREHOUSE_MEMBERS = (
+    "SELECT f.payroll_id, "
+    + ", ".join([
+        _kept("dim_employee", "employee_id", ["{}.last_name", "{}.first_name", "{}.agency_start_date"]),
+        _kept("dim_agency", "agency_id", [_canon("{}.agency_name")]),
+        _kept("dim_title", "title_id", [_canon("{}.title_description")]),
+        _kept("dim_location", "location_id", [_canon("{}.borough")]),
+    ])
+    + f", f.time_id, {_MEASURES} FROM fact_payroll f"
+)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.common import fresh_warehouse, table
 from ledgerloom.operators import reports as R
+from ledgerloom.plans.warehouse import publish
+from ledgerloom.plans.workspace import materialize
 
 
 def _t(spark, folder, *names):
@@ -49,7 +51,8 @@ def borough_year_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def borough_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """District-by-year matrix of regular gross pay, zero-filled."""
-    return R.borough_year_matrix(borough_year_totals(spark, folder))
+    # Both the years and the cells come from the small totals, so the fact is read once.
+    return R.borough_year_matrix(materialize(borough_year_totals(spark, folder), "borough-year"))
 
 
 def borough_year_label_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,16 +115,31 @@ def title_salary_by_pay_basis(spark: SparkSession, folder: str) -> DataFrame:
     return R.title_salary_by_pay_basis(*_t(spark, folder, "fact_payroll", "dim_title"))
 
 
+def annualized_salary_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean base salary per merged title, hourly and daily rates converted to a full year."""
+    return R.annualized_salary_by_title(*_t(spark, folder, "fact_payroll", "dim_title"))
+
+
+def agency_headcount_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of different employees per merged agency and fiscal year."""
+    return R.agency_headcount_by_year(*_t(spark, folder, "fact_payroll", "dim_agency", "dim_time"))
+
+
+def agency_staff_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees who joined, stayed in and left each merged agency since the year before."""
+    return R.agency_staff_turnover(*_t(spark, folder, "fact_payroll", "dim_agency", "dim_time"))
+
+
 def refresh_payroll_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute every report table and write them as one snapshot; returns (table_name, row_count)."""
-    from ledgerloom.plans.warehouse import publish
-
+    totals = materialize(borough_year_totals(spark, folder), "borough-year")
+    matrix = R.borough_year_matrix(totals)
     reports = {
         "report_yearly_payroll_trend": yearly_payroll_trend(spark, folder),
         **{f"report_{k}": v for k, v in _bar_reports(spark, folder).items()},
-        "report_borough_year_totals": borough_year_totals(spark, folder),
-        "report_borough_year_matrix": borough_year_matrix(spark, folder),
-        "report_borough_year_label_matrix": borough_year_label_matrix(spark, folder),
+        "report_borough_year_totals": totals,
+        "report_borough_year_matrix": matrix,
+        "report_borough_year_label_matrix": R.label_matrix(matrix),
         "report_title_salary_by_pay_basis": title_salary_by_pay_basis(spark, folder),
     }
     return publish(fresh_warehouse(spark, "reports"), reports)

@@ -166,8 +166,9 @@ def rejected_rows(staged: DataFrame, min_salary=MIN_BASE_SALARY) -> DataFrame:
     landing_key = F.struct(RECEIVED_AT, SRC_FILE, SRC_LINE)
     # Copies per (record, landing): identical landings collapse map-side.
     per_landing = ok.groupBy(*RECORD_FIELDS, *LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    first = per_landing.groupBy(*RECORD_FIELDS).agg(F.min(landing_key).alias("_first"))
-    first = first.select(*[F.col(c).alias(f"_f_{c}") for c in RECORD_FIELDS], "_first")
+    first = per_landing.groupBy(*RECORD_FIELDS).agg(F.min(landing_key).alias("_first"), F.sum("copies").alias("_n"))
+    # Few records repeat, so only those are joined back.
+    first = first.where("_n > 1").select(*[F.col(c).alias(f"_f_{c}") for c in RECORD_FIELDS], "_first")
     joined = null_safe_join(per_landing, first, RECORD_FIELDS, "inner",
                             right_keys=[f"_f_{c}" for c in RECORD_FIELDS])
     is_first = F.struct(RECEIVED_AT, SRC_FILE, SRC_LINE) == F.col("_first")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import canonical_text
 from ledgerloom.operators.identity import assign_dense_ids
 from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.schema import AGENCY, DIMENSIONS, EMPLOYEE, LOCATION, MEMBER_DIMENSIONS, TIME, TITLE, Dimension
@@ -65,6 +66,24 @@ def merge_members(records: DataFrame, existing: DataFrame, dim: Dimension) -> Da
     return existing.select(dim.id_column, *dim.key).unionByName(added_members(records, existing, dim))
 
 
+def merged_ids(members: DataFrame, dim: Dimension) -> DataFrame:
+    """Members with ``kept_id``, the smallest id among the members that are the same.
+
+    Employees are the same if their whole key is equal, members of the other dimensions if their names
+    differ only in case and outer spaces. Null equals null.
+    """
+    keys = [F.col(c) if dim is EMPLOYEE else canonical_text(F.col(c)) for c in dim.key]
+    names = [f"same_{i}" for i in range(len(keys))]
+    keyed = members.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+    smallest = keyed.groupBy(*names).agg(F.min(dim.id_column).alias("kept_id"))
+    return null_safe_join(keyed, smallest, names).drop(*names)
+
+
+def kept_members(merged: DataFrame, dim: Dimension) -> DataFrame:
+    """The members of ``merged_ids`` that stay, unchanged."""
+    return merged.where(F.col(dim.id_column).eqNullSafe(F.col("kept_id"))).drop("kept_id")
+
+
 def members_long(dims: dict[str, DataFrame]) -> DataFrame:
     """Single-column dimensions as (dimension, member_id, member) with members as text."""
     frames = []

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.reports import payroll_amount
 from ledgerloom.schema import FOREIGN_KEYS
 
 
@@ -71,3 +72,28 @@ def orphan_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
             .select("payroll_id", F.lit(k).alias("key_column"), F.col("key_value").cast("bigint"))
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def reconcile_years(records: DataFrame, fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Rows and pay per fiscal year in cleaned extract records and in the fact table.
+
+    (fiscal_year, extract_rows, warehouse_rows, extract_payroll, warehouse_payroll, matches). A null or
+    unknown year is one year of its own; sums are compared exactly, as decimals.
+    """
+    def totals(df: DataFrame, by: str) -> DataFrame:
+        return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.sum(payroll_amount()).alias("pay"))
+
+    sides = {
+        "extract": totals(records, "fiscal_year"),
+        "warehouse": totals(fact, "time_id").join(dim_time, "time_id", "left"),
+    }
+    both = reduce(DataFrame.unionByName, [
+        df.select("fiscal_year", "rows", "pay", F.lit(side).alias("side")) for side, df in sides.items()])
+    sums = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col(c))), F.lit(0)).alias(f"{side}_{c}")
+            for side in sides for c in ("rows", "pay")]
+    return both.groupBy("fiscal_year").agg(*sums).select(
+        "fiscal_year", "extract_rows", "warehouse_rows",
+        F.col("extract_pay").cast("double").alias("extract_payroll"),
+        F.col("warehouse_pay").cast("double").alias("warehouse_payroll"),
+        F.expr("extract_rows = warehouse_rows AND extract_pay = warehouse_pay").alias("matches"),
+    )

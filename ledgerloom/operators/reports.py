@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import format_currency, format_millions
@@ -16,6 +16,7 @@ from ledgerloom.functions.text import canonical_text
 from ledgerloom.operators.aggregation import pivot_matrix, star_aggregate, top_k, top_k_per_group
 from ledgerloom.schema import AGENCY, LOCATION, TIME, TITLE
 
+
 def payroll_amount():
     """Regular gross plus overtime plus other pay of a fact row (exact decimal)."""
     return F.col("regular_gross_paid") + F.col("total_ot_paid") + F.col("total_other_pay")
@@ -237,3 +238,95 @@ def title_salary_by_pay_basis(fact: DataFrame, dim_title: DataFrame) -> DataFram
         F.sum("rows").cast("bigint").alias("rows"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
     )
     return agg.select("cleaned_title", "cleaned_basis", "rows", (F.col("_sum").cast("double") / F.col("_n")).alias("avg_salary"))
+
+
+# Units of work in a full year, by the merged pay basis that counts them.
+HOURS_PER_YEAR = 2080
+DAYS_PER_YEAR = 260
+
+
+def annual_rate(hours: int = HOURS_PER_YEAR, days: int = DAYS_PER_YEAR):
+    """Base salary of a fact row for a full year; null for an unknown pay basis."""
+    basis, salary = canonical_text(F.col("pay_basis")), F.col("base_salary")
+    return (F.when(basis.isin("PER ANNUM", "PRORATED ANNUAL"), salary)
+            .when(basis == "PER HOUR", salary * F.lit(hours))
+            .when(basis == "PER DAY", salary * F.lit(days)))
+
+
+def annualized_salary_by_title(fact: DataFrame, dim_title: DataFrame) -> DataFrame:
+    """(cleaned_title, rows, annual_salary): mean salary of a full year per merged title.
+
+    ``rows`` counts the fact rows whose pay basis gives a yearly rate; a title without any has no mean.
+    """
+    agg = star_aggregate(fact, [(TITLE, dim_title)], {"cleaned_title": canonical_text(F.col("title_description"))},
+                         sums={"total": annual_rate()}, counts={"rows": annual_rate().isNotNull()})
+    mean = F.col("total").cast("double") / F.nullif("rows", F.lit(0))
+    return agg.select("cleaned_title", "rows", mean.alias("annual_salary"))
+
+
+def agency_staff(fact: DataFrame, dim_agency: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """(fiscal_year, cleaned_agency, employee_id) of the fact rows, mostly without repeats.
+
+    Repeats are dropped by id before the joins; the spellings of one agency may still repeat a person.
+    """
+    ids = fact.select("agency_id", "time_id", "employee_id").where("agency_id IS NOT NULL AND time_id IS NOT NULL")
+    return (
+        ids.distinct()
+        .join(dim_agency, "agency_id")
+        .join(dim_time, "time_id")
+        .select("fiscal_year", canonical_text(F.col("agency_name")).alias("cleaned_agency"), "employee_id")
+    )
+
+
+def agency_headcount_by_year(fact: DataFrame, dim_agency: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """(fiscal_year, cleaned_agency, employees): exact number of different employees."""
+    staff = agency_staff(fact, dim_agency, dim_time)
+    return staff.groupBy("fiscal_year", "cleaned_agency").agg(F.count_distinct("employee_id").alias("employees"))
+
+
+def agency_staff_turnover(fact: DataFrame, dim_agency: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """(fiscal_year, cleaned_agency, joined, stayed, left_agency) compared with the year before.
+
+    Covers the years for which both the year and the one before have employees in some agency. Each
+    person counts in their own year and, as earlier staff, in the next one.
+    """
+    staff = agency_staff(fact, dim_agency, dim_time).where("employee_id IS NOT NULL AND fiscal_year IS NOT NULL")
+    year = F.col("fiscal_year").cast("long")
+    seen = F.explode(F.array(F.struct(year.alias("year"), F.lit(True).alias("now")),
+                             F.struct((year + 1).alias("year"), F.lit(False).alias("now"))))
+    people = (
+        staff.select("cleaned_agency", "employee_id", seen.alias("seen"))
+        .groupBy("seen.year", "cleaned_agency", "employee_id")
+        .agg(F.bool_or("seen.now").alias("now"), F.bool_or(~F.col("seen.now")).alias("before"))
+    )
+    counts = people.groupBy("year", "cleaned_agency").agg(
+        F.count_if(F.expr("now AND NOT before")).alias("joined"),
+        F.count_if(F.expr("now AND before")).alias("stayed"),
+        F.count_if(F.expr("before AND NOT now")).alias("left_agency"),
+    )
+    # One row per agency and year is left, so a window over a year stays small.
+    both = (F.max(F.expr("joined + stayed")).over(Window.partitionBy("year")) > 0) & (
+        F.max(F.expr("stayed + left_agency")).over(Window.partitionBy("year")) > 0)
+    return counts.withColumn("both", both).where("both").select(
+        F.col("year").cast("int").alias("fiscal_year"), "cleaned_agency", "joined", "stayed", "left_agency")
+
+
+def all_reports(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """(report, fiscal_year, group_value, value) for every row of the seven payroll reports."""
+    frames = {
+        "yearly_payroll_trend": yearly_payroll_trend(fact, dims["dim_time"]),
+        "top_agencies": top_agencies(fact, dims["dim_agency"]),
+        "payroll_by_borough": payroll_by_borough(fact, dims["dim_location"]),
+        "top_titles": top_titles(fact, dims["dim_title"]),
+        "top_overtime_agencies": top_overtime_agencies(fact, dims["dim_agency"]),
+        "salary_by_pay_basis": salary_by_pay_basis(fact),
+        "borough_year_totals": borough_year_totals(fact, dims["dim_time"], dims["dim_location"]),
+    }
+    rows = []
+    for name, df in frames.items():
+        *groups, value = df.columns
+        year = F.col("fiscal_year") if "fiscal_year" in groups else F.lit(None).cast("int")
+        group = next((F.col(g) for g in groups if g != "fiscal_year"), F.lit(None).cast("string"))
+        rows.append(df.select(F.lit(name).alias("report"), year.alias("fiscal_year"), group.alias("group_value"),
+                              F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, rows)

@@ -14,23 +14,29 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import parse_fiscal_year
 from ledgerloom.operators.cleaning import clean_records
-from ledgerloom.operators.dimensions import added_members, build_dimension
+from ledgerloom.operators.dimensions import added_members, build_dimension, kept_members, merged_ids
 from ledgerloom.operators.fact import (
     LAYOUT_PARTITION,
     assign_payroll_ids,
     build_fact_rows,
     layout_for_write,
+    repoint,
 )
+from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.plans.catalog import Part, Warehouse, partition_value, read_parts
 from ledgerloom.schema import (
+    AGENCY,
     DIMENSIONS,
     EMPLOYEE,
+    LOCATION,
     MEMBER_DIMENSIONS,
     RECEIVED_AT,
     SRC_FILE,
     TIME,
+    TITLE,
     WAREHOUSE_TABLES,
 )
 
@@ -120,13 +126,21 @@ def load_fact(wh: Warehouse, staged: DataFrame) -> DataFrame:
     return fact
 
 
+def loaded_slices(raw: DataFrame) -> DataFrame:
+    """The (src_file, received_at, fiscal_year) slices that landed rows belong to."""
+    return raw.select(SRC_FILE, RECEIVED_AT, parse_fiscal_year(F.col("fiscal_year")).alias("fiscal_year")).distinct()
+
+
 def new_arrivals(wh: Warehouse, raw: DataFrame) -> DataFrame:
-    """Landed rows of arrivals (src_file, received_at) the warehouse has not loaded yet."""
-    tables = wh.snapshot()[1]
-    if REGISTRY not in tables:
+    """Landed rows that the warehouse has not loaded yet.
+
+    Loads are recorded per arrival and fiscal year, because a reload takes one year's rows only.
+    """
+    if REGISTRY not in wh.snapshot()[1]:
         return raw
-    loaded = wh.read(REGISTRY).select(SRC_FILE, RECEIVED_AT).distinct()
-    return raw.join(loaded, [SRC_FILE, RECEIVED_AT], "left_anti")
+    dated = raw.withColumn("loaded_year", parse_fiscal_year(F.col("fiscal_year")))
+    return null_safe_join(dated, wh.read(REGISTRY), [SRC_FILE, RECEIVED_AT, "loaded_year"], "left_anti",
+                          right_keys=[SRC_FILE, RECEIVED_AT, "fiscal_year"]).drop("loaded_year")
 
 
 def merged_dimensions(wh: Warehouse, records: DataFrame) -> tuple[dict[str, DataFrame], dict[str, list[Part]]]:
@@ -164,7 +178,7 @@ def append_increment(wh: Warehouse, raw: DataFrame) -> DataFrame:
     start = _next_payroll_id(wh.read(FACT))
     rows = assign_payroll_ids(build_fact_rows(records, dims, smallest=True), start=start)
     appends[FACT], new_rows = _write_fact(wh, rows, numbered=True)
-    appends[REGISTRY], _ = _persist(wh, REGISTRY, fresh.select(SRC_FILE, RECEIVED_AT).distinct())
+    appends[REGISTRY], _ = _persist(wh, REGISTRY, loaded_slices(fresh))
     wh.commit({}, appends=appends, base_version=version)
     return new_rows
 
@@ -183,7 +197,8 @@ def reload_fiscal_year(wh: Warehouse, raw: DataFrame, fiscal_year: int) -> DataF
 
     Dimensions are merged with every landed record first. Other years' partitions are kept
     as the same files; the year's old partitions are dropped from the snapshot and its new
-    rows (payroll ids after the current largest) are added. Returns the whole new fact.
+    rows (payroll ids after the current largest) are added. The year's arrivals are recorded as
+    loaded, so a later increment does not add them again. Returns the whole new fact.
     """
     ensure_fact_layout(wh)
     version, snap = wh.snapshot()
@@ -197,6 +212,8 @@ def reload_fiscal_year(wh: Warehouse, raw: DataFrame, fiscal_year: int) -> DataF
     year_records = records.where(F.col("fiscal_year") == F.lit(fiscal_year))
     rows = assign_payroll_ids(build_fact_rows(year_records, dims, smallest=True), start=start)
     new_parts, _ = _write_fact(wh, rows, numbered=True)
+    appends[REGISTRY], _ = _persist(
+        wh, REGISTRY, loaded_slices(raw).where(F.col("fiscal_year") == F.lit(fiscal_year)))
     kept = [p for p in snap[FACT] if partition_value(p, LAYOUT_PARTITION) not in year_ids]
     wh.commit({FACT: kept + new_parts}, appends=appends, base_version=version)
     return wh.read(FACT)
@@ -209,6 +226,22 @@ def layout_fact(wh: Warehouse) -> DataFrame:
     return fact
 
 
+def conform_members(wh: Warehouse) -> DataFrame:
+    """Merge members stored under several spellings or ids and point the fact to the ones that stay.
+
+    Writes the four dimensions without the merged members and the repointed fact, publishes all five
+    together and returns the fact.
+    """
+    fact, changes = wh.read(FACT), {}
+    for d in (AGENCY, TITLE, LOCATION, EMPLOYEE):
+        _, members = _persist(wh, f"{d.table}_merge", merged_ids(wh.read(d.table), d))
+        changes[d.table] = wh.write_table(d.table, kept_members(members, d))
+        fact = repoint(fact, members, d)
+    changes[FACT], out = _write_fact(wh, fact)
+    wh.commit(changes)
+    return out
+
+
 def replace_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     parts, out = _write_fact(wh, fact)
     wh.commit({FACT: parts})

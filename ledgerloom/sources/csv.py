@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schema import CSV_HEADERS, PAYLOAD_COLUMNS, SRC_FILE
+from ledgerloom.schema import CSV_HEADERS, PAYLOAD_COLUMNS, RECEIVED_AT, SRC_FILE, SRC_LINE
+
+# One field of a line that starts with a comma: quoted (a doubled quote is part of it) or plain.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
@@ -55,3 +58,33 @@ def _bind(raw: DataFrame, headers: dict[str, str]) -> DataFrame:
         found = next((c for c in (header, name) if c in raw.columns), None)
         cols.append((F.lit(None).cast("string") if found is None else F.col(f"`{found}`")).alias(name))
     return raw.select(*cols).select(SRC_FILE, *PAYLOAD_COLUMNS)
+
+
+def _fields(line: Column) -> Column:
+    """The unquoted fields of one CSV line."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(found, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(f))
+
+
+def rows_of_csv_texts(files: DataFrame, headers: dict[str, str] = CSV_HEADERS) -> DataFrame:
+    """One text row per data line of CSV files held whole in a table (src_file, received_at, content).
+
+    Each file is bound by its own first line: columns may stand in any order, one that the file lacks
+    and fields missing at the end of a line read as null, other columns are left out. ``src_line`` is
+    the line number in the file with the header as line 1; empty lines count but give no row. Lines
+    may end in a line feed or in carriage return and line feed; no field may hold a line break.
+    """
+    header = _fields(F.regexp_extract("content", r"^([^\r\n]*)", 1))
+    places = [F.array_position("header", h).cast("int").alias(f"at_{name}") for h, name in headers.items()]
+    lines = (
+        files.select(SRC_FILE, RECEIVED_AT, "content", header.alias("header"))
+        .select(SRC_FILE, RECEIVED_AT, "content", *places)
+        .select(SRC_FILE, RECEIVED_AT, *[f"at_{name}" for name in headers.values()],
+                F.posexplode(F.split("content", "\r?\n")).alias("line_index", "line"))
+        .where("line_index > 0 AND line <> ''")
+    )
+    parsed = lines.withColumn("fields", _fields(F.col("line")))
+    cells = [F.get("fields", F.col(f"at_{name}") - 1).alias(name) for name in headers.values()]
+    return parsed.select(SRC_FILE, (F.col("line_index") + 1).cast("long").alias(SRC_LINE), RECEIVED_AT, *cells)

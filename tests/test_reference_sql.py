@@ -19,20 +19,22 @@ REPORTS = [
     "yearly_payroll_trend", "top_agencies", "payroll_by_borough", "top_titles", "top_overtime_agencies",
     "salary_by_pay_basis", "borough_year_totals", "agency_year_payroll", "top_agencies_per_year",
     "employee_year_compensation", "overtime_share_by_agency", "yearly_payroll_labels", "report_currency_labels",
-    "title_salary_by_pay_basis",
+    "title_salary_by_pay_basis", "agency_headcount_by_year", "agency_staff_turnover", "annualized_salary_by_title",
 ]
 PROFILES = [
     "profile_shape", "profile_types", "profile_nulls", "profile_duplicates", "profile_parse_quality",
     "profile_numeric", "profile_cardinality", "profile_by_fiscal_year", "parse_money_values", "parse_start_dates",
     "spelling_variant_groups", "late_extracts", "reconcile_load_counts",
 ]
-AUDITS = ["audit_foreign_keys", "audit_primary_keys", "orphan_fact_rows", "fact_repeat_groups"]
+AUDITS = ["audit_foreign_keys", "audit_primary_keys", "orphan_fact_rows", "fact_repeat_groups",
+          "reconcile_warehouse_years"]
 LOADS = [
     "dedupe_fact_payroll", "denormalize_payroll", "layout_fact_payroll", "load_summary", "publish_warehouse_snapshot",
     "stage_raw_extracts", "clean_records", "build_dim_agency", "build_dim_title", "build_dim_location",
     "build_dim_time", "build_dim_employee", "assign_payroll_ids", "load_fact_payroll", "build_warehouse",
     "load_dimensions", "merge_dimension_members", "upsert_dim_employee", "new_dimension_members",
     "append_fact_increment", "reload_fiscal_year", "rejected_payroll_rows",
+    "conform_warehouse_members",
 ]
 
 

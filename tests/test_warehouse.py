@@ -91,6 +91,16 @@ def test_reload_year_twice_gives_same_rows(spark, odd, raw, workdir):
     assert all(p in parts_twice for p in untouched)
 
 
+def test_increment_after_reload_skips_the_reloaded_year(spark, odd, raw, workdir):
+    wh = _seed(spark, odd, f"{workdir}/wh")
+    year = 2019
+    W.reload_fiscal_year(wh, raw, year)
+    records = clean_records(stage_extracts(raw))
+    added = W.append_increment(wh, raw).join(wh.read("dim_time"), "time_id")
+    assert added.where(F.col("fiscal_year") == year).count() == 0
+    assert added.count() == records.where(~F.col("fiscal_year").eqNullSafe(F.lit(year))).count()
+
+
 def test_interrupted_publish_leaves_old_snapshot(spark, odd, workdir):
     wh = _seed(spark, odd, f"{workdir}/wh")
     version, tables = wh.snapshot()
