@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decision_list import Rule, first_match, learn_rules
 from ledgerloom.llm.text import words_of
-from ledgerloom.operators.joins import null_safe_join
-from ledgerloom.plans.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -51,14 +49,14 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def with_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the counts of each whole text, and the shares that rules are learned over."""
+def with_statistics(docs: DataFrame, keep: Column, text_col: str = "text") -> DataFrame:
+    """The column ``keep`` of each document, the counts of its whole text and the shares that rules use."""
     @F.pandas_udf(", ".join(f"{c} long" for c in _COUNTS))
     def count(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_counts(t) for t in texts], columns=_COUNTS)
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), count(F.col(text_col)).alias("counts"))
-    return rows.select("doc_id", "counts.*")
+    counted = docs.select(keep, count(F.col(text_col)).alias("counts"))
+    return _shares(counted.select(counted.columns[0], "counts.*"))
 
 
 def _shares(stats: DataFrame) -> DataFrame:
@@ -84,14 +82,21 @@ def fixed_failure() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def fit_rules(stats: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> list[Rule]:
+def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              rows: int = TRAINING_ROWS) -> list[Rule]:
     """Rules for poor texts, learned where the fixed ones pass and ``labels.quality`` is known.
 
-    Labels other than 0 and 1 and null ids are passed over. Without labels there are no rules.
+    Learns from the ``rows`` labelled documents whose ids come first in hash order. Labels other than
+    0 and 1 and null ids are passed over. Without labels there are no rules.
     """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = (_shares(stats).where(~fixed_failure()).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("quality", *FEATURES).toPandas())
+    chosen = docs.select(F.col(id_col).alias("doc_id")).distinct().join(known, "doc_id").orderBy(*order).limit(rows)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # At most ``rows`` pairs of an id and a label are broadcast, so texts stay where they are read.
+    texts = texts.join(F.broadcast(chosen), "doc_id")
+    stats = with_statistics(texts, F.struct("doc_id", "quality").alias("labelled")).where(~fixed_failure())
+    sample = stats.select("labelled.*", *FEATURES).orderBy(*order).limit(rows).toPandas()
     return learn_rules({f: sample[f].to_numpy() for f in FEATURES}, sample.quality.to_numpy() == 0)
 
 
@@ -102,13 +107,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     Null and empty texts have no words and fail. Repeated rows are judged each. Other columns are
     left out.
     """
-    stats = materialize(with_statistics(docs, id_col, text_col), "text-statistics")
-    judged = _shares(stats).select("doc_id", *_COUNTS, fixed_failure().alias("base_failed"),
-                                   first_match(fit_rules(stats, labels)).alias("rule"))
+    rules = fit_rules(docs, labels, id_col, text_col)
+    judged = with_statistics(docs, F.col(id_col).alias("doc_id"), text_col).select(
+        "doc_id", *_COUNTS, fixed_failure().alias("base_failed"), first_match(rules).alias("rule"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that pass, with all their columns."""
-    kept = judge_quality(docs, labels, id_col, text_col).where("kept").select("doc_id").distinct()
-    return null_safe_join(docs, kept, [id_col], "left_semi", right_keys=["doc_id"])
+    """The documents that pass, with all their columns. Each row is judged where it is read."""
+    rules = fit_rules(docs, labels, id_col, text_col)
+    judged = with_statistics(docs, F.struct("*").alias("document"), text_col)
+    return judged.where(~fixed_failure() & (first_match(rules) == 0)).select("document.*")
