@@ -55,7 +55,8 @@ def with_statistics(docs: DataFrame, keep: Column, text_col: str = "text") -> Da
     def count(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_counts(t) for t in texts], columns=_COUNTS)
 
-    counted = docs.select(keep, count(F.col(text_col)).alias("counts"))
+    # Declared so that a filter on the counts is not moved below them, which would count every text twice.
+    counted = docs.select(keep, count.asNondeterministic()(F.col(text_col)).alias("counts"))
     return _shares(counted.select(counted.columns[0], "counts.*"))
 
 
