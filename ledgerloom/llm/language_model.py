@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -218,34 +217,43 @@ def train_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
                          taken / follows[5] if follows[5] else 1.0)
 
 
-@lru_cache(maxsize=4096)
-def _mapped(path: str) -> np.ndarray | None:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+class _Arrays(dict):
+    """A model's arrays by name, mapped at first use. One task holds them, so that a worker which serves
+    many tasks keeps neither their pages nor those of earlier models."""
 
+    def __init__(self, folder: str):
+        super().__init__()
+        self.folder = folder
 
-def _look_up(model: LanguageModel, kind: str, keys: np.ndarray, shard: np.ndarray, columns: int) -> np.ndarray:
+    def __missing__(self, name: str) -> np.ndarray | None:
+        path = f"{self.folder}/{name}.npy"
+        self[name] = array = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+        return array
+
+
+def _look_up(arrays: _Arrays, kind: str, keys: np.ndarray, shard: np.ndarray, columns: int) -> np.ndarray:
     """The stored counts of sorted distinct keys, 0 where there are none."""
     out = np.zeros((len(keys), columns), np.int64)
     for one in np.unique(shard):
         own = np.flatnonzero(shard == one)
-        known = _mapped(f"{model.folder}/{kind}s-{one}.npy")
+        known = arrays[f"{kind}s-{one}"]
         if known is None or not len(known):
             continue
-        counts = _mapped(f"{model.folder}/{kind}-counts-{one}.npy")
+        counts = arrays[f"{kind}-counts-{one}"]
         at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
         hit = known[at] == keys[own]
         out[own[hit]] = counts[at[hit]].reshape(-1, columns)
     return out
 
 
-def _score(model: LanguageModel, texts: list[np.ndarray]) -> pd.DataFrame:
+def _score(model: LanguageModel, arrays: _Arrays, texts: list[np.ndarray]) -> pd.DataFrame:
     tokens = np.concatenate(texts)
     words, word_at = np.unique(tokens, return_inverse=True)
-    stats = _look_up(model, "word", words, _word_shard(words, model.shards), 6)
+    stats = _look_up(arrays, "word", words, _word_shard(words, model.shards), 6)
     inside = tokens != np.uint64(_BEGIN)
     second, first = word_at[inside], word_at[np.flatnonzero(inside) - 1]
     pairs, pair_at = np.unique(_pairs(words[first], words[second]), return_inverse=True)
-    seen = _look_up(model, "pair", pairs, _pair_shard(pairs, model.shards), 1)[pair_at, 0]
+    seen = _look_up(arrays, "pair", pairs, _pair_shard(pairs, model.shards), 1)[pair_at, 0]
 
     off = np.array(model.word_discounts)[np.minimum(stats[:, 1], 3)]
     follows = (stats[:, 1] - off) / max(1, model.n_follows) + model.word_rest / (model.n_words + 1)
@@ -271,11 +279,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     trained on nothing gives every token the probability 1.
     """
     def score(frames):
-        hashes = _Hashes()
+        hashes, arrays = _Hashes(), _Arrays(model.folder)
         for frame in frames:
             texts = [_tokens(text, hashes) for text in frame.text]
             for at in range(0, len(texts), 500):
-                part = _score(model, texts[at:at + 500])
+                part = _score(model, arrays, texts[at:at + 500])
                 yield part.assign(doc_id=frame.doc_id.to_numpy()[at:at + 500])
 
     kind = docs.schema[id_col].dataType.simpleString()
