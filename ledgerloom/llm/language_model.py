@@ -26,7 +26,7 @@ from ledgerloom.llm.text import folded_words
 from ledgerloom.plans.workspace import materialize, new_run_folder
 
 SHARD_BYTES = 24_000_000  # of text, about four million words
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +50,7 @@ class LanguageModel:
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
@@ -281,10 +281,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     def score(frames):
         hashes, arrays = _Hashes(), _Arrays(model.folder)
         for frame in frames:
-            texts = [_tokens(text, hashes) for text in frame.text]
-            for at in range(0, len(texts), 500):
-                part = _score(model, arrays, texts[at:at + 500])
-                yield part.assign(doc_id=frame.doc_id.to_numpy()[at:at + 500])
+            for at in range(0, len(frame), 500):
+                rows = frame.iloc[at:at + 500]
+                part = _score(model, arrays, [_tokens(text, hashes) for text in rows.text])
+                yield part.assign(doc_id=rows.doc_id.to_numpy())
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
