@@ -81,10 +81,10 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id",
     def encode(batches):
         encoding = _encoding(ranks.value)
         for batch in batches:
-            ids = [encode_text(encoding, text or "") for text in batch.column(1).to_pylist()]
-            packed = [np.array(x, dtype="<u4").tobytes() for x in ids]
+            # Each text is packed at once: as Python numbers, a batch's ids take ten times the memory.
+            packed = [np.array(encode_text(encoding, text.as_py() or ""), dtype="<u4").tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(packed, pa.binary())],
+                [batch.column(0), pa.array([len(x) // 4 for x in packed], pa.int64()), pa.array(packed, pa.binary())],
                 names=[id_col, "n_tokens", "ids"],
             )
 
@@ -108,7 +108,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str, ids_col: str = "ids",
     def decode(batches):
         encoding = _encoding(ranks.value)
         for batch in batches:
-            raw = [encoding.decode_bytes(np.frombuffer(x or b"", "<u4").tolist()) for x in batch.column(at).to_pylist()]
+            raw = [encoding.decode_bytes(np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())],
                                              names=[*batch.schema.names, out_col])
 
