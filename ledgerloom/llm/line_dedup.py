@@ -15,8 +15,8 @@ from ledgerloom.llm.text import folded_words
 from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.plans.workspace import materialize
 
-# Shorter lines, such as headings and single phrases, recur by chance and are left alone.
-MIN_WORDS = 10
+# Every line that holds a word counts; blank lines are left alone.
+MIN_WORDS = 1
 
 
 def _lines(min_words: int):

@@ -127,12 +127,18 @@ def test_shared_passages_and_repeated_lines(docs, empty):
     found = {(r.doc_id, r.start, r.end, r.other_id) for r in passages.shared_passages(docs).collect()}
     assert {(10, 40, 100, 11), (11, 0, 60, 10), (7, 0, 300, 8), (8, 0, 300, 7)} == found
     lines = {(r.doc_id, r.start, r.kept_doc_id) for r in line_dedup.repeated_lines(docs).collect()}
-    assert {(8, 0, 7), (13, 0, 12)} < lines and len(lines) == 3
+    assert {(8, 0, 7), (13, 0, 12), (4, 0, 3)} < lines and len(lines) == 4
     cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert cut[13] == _words(8, 20) + "\n" and cut[0] is None
     assert passages.shared_passages(empty).count() == line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_are_removed_and_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "second\n\nread  MORE\nfirst")], "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert cut == {1: "Read more\n\nfirst", 2: "second\n\n"}
+
+
 def test_language_model_is_a_distribution_that_beats_word_counts(docs, spark, empty):
     model = language_model.train_model(docs)
     got = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
