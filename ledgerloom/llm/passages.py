@@ -37,7 +37,7 @@ class _Hashes(dict):
 
 
 def retained(words: list[bytes], hashes: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the retained word runs, each run at its first place in the text."""
+    """Positions and hashes of the retained word runs, at every place where a run is retained."""
     if len(words) < MIN_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     word = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -48,8 +48,7 @@ def retained(words: list[bytes], hashes: dict[bytes, int]) -> tuple[np.ndarray,
     gram *= _BASE
     windows = np.lib.stride_tricks.sliding_window_view(gram, WINDOW)
     at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    grams, first = np.unique(gram[at], return_index=True)
-    return at[first], grams.view(np.int64)
+    return at, gram[at].view(np.int64)
 
 
 def _retain(frames):
@@ -123,8 +122,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per passage of at least ``MIN_WORDS`` words that another document holds too: ``doc_id``,
     ``start`` and ``end`` in words, ``n_words``, and ``other_id``, a document that shares it.
 
-    Overlapping matches are joined. What a document repeats within itself is reported at its first
-    place. Null and short texts have no passages, rows with a null id are passed over, and rows that
+    Overlapping matches are joined. Null and short texts have no passages, rows with a null id are passed over, and rows that
     repeat an id are one document.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),

@@ -133,6 +133,14 @@ def test_shared_passages_and_repeated_lines(docs, empty):
     assert passages.shared_passages(empty).count() == line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_a_repeated_passage_retains_its_runs_at_each_place():
+    shared = _words(20, 60).encode().split()
+    at, runs = passages.retained([*shared, *_words(21, 70).encode().split(), *shared], passages._Hashes())
+    first, second = ({(a - start, r) for a, r in zip(at.tolist(), runs.tolist()) if start <= a <= start + 48} for start in (0, 130))
+    own, grams = passages.retained(shared, passages._Hashes())
+    assert set(zip(own.tolist(), grams.tolist())) <= first & second
+
+
 def test_short_lines_are_removed_and_blank_ones_stay(spark):
     docs = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "second\n\nread  MORE\nfirst")], "doc_id long, text string")
     cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
