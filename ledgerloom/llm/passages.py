@@ -1,11 +1,10 @@
-"""Long passages that several documents share, found with a sparse suffix array.
+"""Long passages that several documents share, found by comparing whole windows of words.
 
 Of every ``WINDOW`` neighbouring word positions the one whose next ``GRAM`` words have the smallest
 hash is retained. Equal passages retain equal positions, whatever surrounds them, and a passage of
-``MIN_WORDS`` words always holds one. Positions whose words occur in one document only are dropped;
-the suffixes that begin at the others are sorted over the whole cluster, so those with the longest
-common beginning are neighbours. Each pair of neighbours is compared word by word to the right and
-from the retained position to the left.
+``MIN_WORDS`` words always holds one. Windows of ``MIN_WORDS`` words whose retained run occurs in one
+document only can't be shared and are dropped; the others are compared by hashes of the run and of
+all their words. Every shared passage is a chain of such windows, so none is missed or cut short.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +22,8 @@ MIN_WORDS = 50
 GRAM = 12
 WINDOW = MIN_WORDS - GRAM + 1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SUFFIX = "gram long, suffix binary, before binary, doc_id long, at int"
-_MATCH = "doc_id long, start int, end int, other_id long"
+# Runs at these places in a window cover all its words.
+_COVER = [*range(0, MIN_WORDS - GRAM, GRAM), MIN_WORDS - GRAM]
 
 
 class _Hashes(dict):
@@ -36,19 +34,35 @@ class _Hashes(dict):
         return value
 
 
-def retained(words: list[bytes], hashes: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the retained word runs, at every place where a run is retained."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> np.uint64(31)) * _BASE
+
+
+def _combined(parts: list[np.ndarray]) -> np.ndarray:
+    total = np.zeros_like(parts[0])
+    for part in parts:
+        total = total * _BASE + part
+    return _mixed(total)
+
+
+def windows_of(words: list[bytes], hashes: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the ``MIN_WORDS`` words from each position on: where their retained run begins, the hash
+    of that run and the hash of all the words."""
     if len(words) < MIN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     word = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    gram = np.zeros(len(words) - GRAM + 1, np.uint64)
-    for i in range(GRAM):
-        gram = gram * _BASE + word[i:len(gram) + i]
-    gram ^= gram >> np.uint64(31)
-    gram *= _BASE
-    windows = np.lib.stride_tricks.sliding_window_view(gram, WINDOW)
-    at = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    return at, gram[at].view(np.int64)
+    runs = _combined([word[i:len(word) - GRAM + 1 + i] for i in range(GRAM)])
+    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
+    at = np.arange(len(windows)) + windows.argmin(axis=1)
+    whole = _combined([runs[i:len(windows) + i] for i in _COVER])
+    return at, runs[at].view(np.int64), whole.view(np.int64)
+
+
+def retained(words: list[bytes], hashes: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the retained word runs, at every place where a run is retained."""
+    at, runs, _ = windows_of(words, hashes)
+    at, first = np.unique(at, return_index=True)
+    return at, runs[first]
 
 
 def _retain(frames):
@@ -61,61 +75,14 @@ def _retain(frames):
         })
 
 
-def _suffixes(frames):
-    """The words around each retained position: as many as a shortest passage may reach either way."""
+def _windows(frames):
+    """The windows whose retained run is at one of the given ``places``."""
+    hashes = _Hashes()
     for frame in frames:
-        rows = []
         for doc_id, text, places in zip(frame.doc_id, frame.text, frame.places):
-            words = words_of(text)
-            for place in places:
-                at = place["at"]
-                rows.append((place["gram"], b" ".join(words[at:at + MIN_WORDS]),
-                             b" ".join(words[max(0, at - WINDOW):at][::-1]), doc_id, at))
-        yield pd.DataFrame(rows, columns=["gram", "suffix", "before", "doc_id", "at"])
-
-
-def _shared_words(a: bytes, b: bytes) -> int:
-    if a == b:
-        return len(a.split())
-    count = 0
-    for x, y in zip(a.split(), b.split()):
-        if x != y:
-            break
-        count += 1
-    return count
-
-
-def _compare(frames):
-    """Matches of at least ``MIN_WORDS`` words between neighbouring rows, for both documents, and the
-    first and last row with their place among the partitions."""
-    part, first, last, edge = TaskContext.get().partitionId(), None, None, [*_SUFFIX_NAMES, "part"]
-    for frame in frames:
-        found = []
-        for row in frame[_SUFFIX_NAMES].itertuples(index=False, name=None):
-            if last and row[0] == last[0] and row[3] != last[3]:
-                right, left = _shared_words(row[1], last[1]), _shared_words(row[2], last[2])
-                if left + right >= MIN_WORDS:
-                    for own, other in ((row, last), (last, row)):
-                        found.append((own[3], own[4] - left, own[4] + right, other[3]))
-            first, last = first or row, row
-        yield pd.DataFrame(found, columns=["doc_id", "start", "end", "other_id"])
-    if last:
-        yield pd.DataFrame([(*first, 2 * part), (*last, 2 * part + 1)], columns=edge)
-
-
-_SUFFIX_NAMES = ["gram", "suffix", "before", "doc_id", "at"]
-_COMPARED = f"{_MATCH}, gram long, suffix binary, before binary, at int, part int"
-
-
-def _padded(compare):
-    """Give matches and edge rows the columns of both."""
-    names = ["doc_id", "start", "end", "other_id", "gram", "suffix", "before", "at", "part"]
-
-    def run(frames):
-        for frame in compare(frames):
-            yield frame.astype(object).reindex(columns=names).where(lambda f: f.notna(), None)
-
-    return run
+            at, runs, whole = windows_of(words_of(text), hashes)
+            start = np.flatnonzero(np.isin(at, places))
+            yield pd.DataFrame({"run": runs[start], "whole": whole[start], "doc_id": doc_id, "start": start})
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,24 +96,18 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                          F.col(text_col).alias("text"))
     places = materialize(texts.mapInPandas(_retain, "gram long, at int, doc_id long"), "retained-positions")
     common = places.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    wanted = places.join(common.select("gram"), "gram").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "at")).alias("places"))
-    suffixes = materialize(texts.join(wanted, "doc_id").mapInPandas(_suffixes, _SUFFIX), "suffixes")
-
-    order = ["gram", "suffix", "doc_id", "at"]
-    compared = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                           .mapInPandas(_padded(_compare), _COMPARED), "neighbours")
-    # Neighbours on both sides of a partition's edge: two rows per partition.
-    edges = compared.where("part is not null").repartition(1).sortWithinPartitions("part")
-    across = edges.mapInPandas(_padded(_compare), _COMPARED)
-    matches = compared.unionByName(across).where("part is null")
-
-    by_start = Window.partitionBy("doc_id").orderBy("start", "end", "other_id")
-    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.when(F.col("start") <= reach, 0).otherwise(1)
+    wanted = places.join(common.select("gram"), "gram").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    windows = materialize(texts.join(wanted, "doc_id").mapInPandas(
+        _windows, "run long, whole long, doc_id long, start int"), "windows")
+    holders = windows.groupBy("run", "whole").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    shared = windows.join(holders, ["run", "whole"]).select(
+        "doc_id", "start", F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
+
+    by_start = Window.partitionBy("doc_id").orderBy("start")
+    apart = F.when(F.col("start") - F.lag("start").over(by_start) <= MIN_WORDS, 0).otherwise(1)
     return (
-        matches.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(by_start))
-        .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+        shared.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(by_start))
+        .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), (F.max("start") + MIN_WORDS).alias("end"),
                                           F.min("other_id").alias("other_id"))
         .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
     )

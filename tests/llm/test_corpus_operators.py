@@ -141,6 +141,22 @@ def test_a_repeated_passage_retains_its_runs_at_each_place():
     assert set(zip(own.tolist(), grams.tolist())) <= first & second
 
 
+def test_every_shared_passage_is_found_whole(spark):
+    rng = random.Random(30)
+    # Few pieces in many orders: runs of words recur with other words on either side.
+    pieces = [_words(40 + i, 17).split() for i in range(12)]
+    texts = {i: [w for _ in range(12) for w in rng.choice(pieces)] for i in range(60)}
+    holders = {}
+    for i, words in texts.items():
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at:at + 50]), set()).add(i)
+    want = {(i, at + k) for i, words in texts.items() for at in range(len(words) - 49)
+            if len(holders[tuple(words[at:at + 50])]) > 1 for k in range(50)}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    found = passages.shared_passages(docs).collect()
+    assert want and {(r.doc_id, at) for r in found for at in range(r.start, r.end)} == want
+
+
 def test_short_lines_are_removed_and_blank_ones_stay(spark):
     docs = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "second\n\nread  MORE\nfirst")], "doc_id long, text string")
     cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
