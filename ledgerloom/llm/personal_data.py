@@ -1,7 +1,7 @@
 """Find personal data in texts: patterns propose spans, checksums confirm them, context weighs in.
 
 Every kind starts from the score of its pattern. Passing the kind's check adds to it, and so does a
-telling word shortly before the span. Spans that fail their check or stay under the threshold are
+telling word shortly before or after the span. Spans that fail their check or stay under the threshold are
 dropped. E-mail addresses, IP addresses, card and international phone numbers need only their check;
 account numbers need their mod-97 remainder; social security numbers, which have no check digit,
 need a telling word. Everything is built from Spark's own functions.
@@ -50,6 +50,24 @@ def passes_mod97(value: Column) -> Column:
     return F.length(compact).between(15, 34) & (rest == 1)
 
 
+# How many characters an account number has, by the country code it begins with.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four, as long as their country's are; any length for other codes."""
+    known = {n: codes.replace(" ", "|") for n, codes in _ACCOUNT_LENGTHS.items()}
+    forms = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+             for n, codes in known.items()]
+    forms.append(rf"(?!{'|'.join(known.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``hint`` is a cheap pattern that every text with a match contains."""
@@ -74,36 +92,44 @@ KINDS = [
          passes_luhn, 0.2, 0.5, "card|visa|credit|debit|payment"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda v: F.length(_digits(v)).between(9, 15), 0.3, 0.3, "phone|call|tel|fax|mobile"),
-    Kind("iban", "[A-Z][A-Z][0-9][0-9]",
-         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", "[A-Z][A-Z][0-9][0-9]", _account_pattern(),
          passes_mod97, 0.2, 0.6, "iban|account|bank|transfer"),
     Kind("ssn", "[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|0000$"), 0.2, 0.1, "ssn|social security|taxpayer"),
 ]
 BASE_KINDS = ("email", "ip", "card", "phone")
-_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+_SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
 def _proposed(text: Column, kind: Kind) -> Column:
-    """The kind's matches with their place in code points and the characters before them."""
-    pieces = F.split(F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"),
+    """The kind's matches with their place in code points and the characters before and after them."""
+    # Three pieces in turn: text between matches, a match, and a copy of what follows it.
+    ahead = rf"(?:{kind.pattern})(?=((?s:.{{0,{CONTEXT_CHARS}}})))"
+    marked = F.regexp_replace(text, ahead, f"{_MARK}$0{_MARK}$1{_MARK}")
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("turn"), F.lit("").alias("value"), F.lit("").alias("before"),
                      F.array().cast(_SPANS).alias("found"))
 
     def step(seen: Column, piece: Column) -> Column:
-        end = seen["at"] + F.length(piece)
-        span = F.struct(seen["at"].alias("start"), end.alias("end"), piece.alias("value"), seen["before"].alias("before"))
+        copy = seen["turn"] == 2
+        span = F.struct((seen["at"] - F.length(seen["value"])).alias("start"), seen["at"].alias("end"), seen["value"].alias("value"),
+                        seen["before"].alias("before"), piece.alias("after"))
+        # The match itself joins the text before the next one only once its own span is made.
+        passed = F.when(copy, seen["value"]).when(seen["turn"] == 0, piece).otherwise("")
         return F.struct(
-            end.alias("at"), (~seen["inside"]).alias("inside"), F.right(piece, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.when(seen["inside"], F.concat(seen["found"], F.array(span))).otherwise(seen["found"]).alias("found"))
+            (seen["at"] + F.when(copy, 0).otherwise(F.length(piece))).alias("at"), ((seen["turn"] + 1) % 3).alias("turn"),
+            F.when(seen["turn"] == 1, piece).otherwise("").alias("value"),
+            F.right(F.concat(seen["before"], passed), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.when(copy, F.concat(seen["found"], F.array(span))).otherwise(seen["found"]).alias("found"))
 
+    pieces = F.split(marked, _MARK, -1)
     found = F.aggregate(pieces, start, step, lambda seen: seen["found"])
     return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast(_SPANS))
 
 
 def _confirmed(text: Column, kind: Kind) -> Column:
     def scored(span: Column) -> Column:
-        near = span["before"].rlike(rf"(?i)\b(?:{kind.words})")
+        telling = rf"(?i)\b(?:{kind.words})"
+        near = span["before"].rlike(telling) | span["after"].rlike(telling)
         score = F.lit(kind.score) + F.when(kind.check(span["value"]), kind.checked).otherwise(-1.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                         F.round(score + F.when(near, 0.2).otherwise(0.0), 2).alias("score"))

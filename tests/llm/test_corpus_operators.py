@@ -188,10 +188,23 @@ def test_personal_data_is_confirmed(spark):
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     get = lambda kind: [text[s.start:s.end] for s in found[1][kind]]
     assert get("email") == ["a.b@c.org"] and get("ip") == ["10.0.0.25"] and get("phone") == ["+1 (212) 555-0100"]
-    assert get("iban") == ["GB82 WEST 1234 5698 7654 32"] and get("ssn") == ["123-45-6789"]
+    assert get("iban") == ["GB82 WEST 1234 5698 7654 32"] and get("ssn") == ["123-45-6789"] * 2
     assert not any(found[i][k.name] for i in (2, 3) for k in personal_data.KINDS)
 
 
+def test_personal_data_is_told_by_words_on_both_sides(spark):
+    # Made-up data: the numbers are published examples.
+    want = {
+        "SSNs: 123-45-6789, 234-56-7891": ["123-45-6789", "234-56-7891"], "123-45-6789 is my SSN": ["123-45-6789"],
+        "part 123-45-6789 is in stock and ships from our store today, no SSN needed": [],
+        "ES91 2100 0418 4502 0005 1332 BIC X": ["ES91 2100 0418 4502 0005 1332"],
+        "BE68 5390 0754 7034 EUR": ["BE68 5390 0754 7034"], "BE68539007547034 BANK": ["BE68539007547034"],
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert {t: [t[s.start:s.end] for s in [*found[i].ssn, *found[i].iban]] for i, t in enumerate(want)} == want
+
+
 def test_toxic_words_are_learned_and_scored(spark, empty):
     rng = random.Random(5)
     rows = []
