@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import minimal_hash
@@ -24,10 +24,14 @@ _HISTORY = "shard long, sizes array<int>, bits binary, digests binary, keep_ids
 _FOUND = "doc_id long, digest binary, keep_id long, group_size long"
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 digest of a text with A-Z lower-cased (null: empty)."""
+    return F.unhex(F.sha2(fold_ascii(text), 256))
+
+
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of each text with A-Z lower-cased (null: empty)."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.unhex(F.sha2(fold_ascii(F.col(text_col)), 256)).alias("digest"))
+    """``doc_id`` and ``digest`` of each text."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
 
 
 def _words(raw: bytes) -> np.ndarray:
@@ -106,7 +110,18 @@ def find_duplicates(docs: DataFrame, earlier: DataFrame | None = None, id_col: s
         fresh.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))))
 
 
+def take_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each row of ``chosen``: ``doc_id``, ``digest`` and ``copies``, the number
+    of rows in ``docs`` with that id and digest. Ids may be null or repeated."""
+    chosen = materialize(chosen.select("doc_id", "digest", F.col("copies").alias("__copies")), "chosen-rows")
+    keyed = docs.withColumn("__digest", text_digest(F.col(text_col)))
+    found = null_safe_join(keyed, chosen, [id_col, "__digest"], right_keys=["doc_id", "digest"])
+    # Few rows have copies; only their texts are dealt out again.
+    again = found.where("__copies > 1").dropDuplicates([id_col, "__digest"])
+    return found.where("__copies = 1").unionByName(again).drop("__digest", "__copies")
+
+
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = find_duplicates(docs, id_col=id_col, text_col=text_col).where("kept").select("doc_id").distinct()
-    return null_safe_join(docs, kept, [id_col], "left_semi", right_keys=["doc_id"])
+    """One row of each text, with all its columns."""
+    kept = find_duplicates(docs, id_col=id_col, text_col=text_col).where("kept")
+    return take_rows(docs, kept.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("copies")), id_col, text_col)

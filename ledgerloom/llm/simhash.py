@@ -15,12 +15,12 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.exact_dedup import take_rows, text_digest
 from ledgerloom.llm.text import folded_words
-from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.plans.workspace import materialize
 
 MAX_BITS = 3
@@ -63,13 +63,14 @@ def fingerprint_text(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint``, the 64 bits as a signed long, of every whole text."""
+                 text_col: str = "text", *more: Column) -> DataFrame:
+    """``doc_id`` and ``fingerprint``, the 64 bits as a signed long, of every whole text, and ``more`` columns."""
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint_text(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col)).alias("fingerprint"))
+    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col)).alias("fingerprint"),
+                       *more)
 
 
 def link_group(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -116,6 +117,15 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return lists.select("list").mapInPandas(link, "a long, b long").distinct()
 
 
+def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``root``, one fingerprint for each group, and ``component_id``, the group's smallest id."""
+    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the smallest id that can be
@@ -125,16 +135,15 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: in
     an id are linked as any rows with one text are. An empty table gives no rows.
     """
     rows = materialize(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
-
-
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, with all its columns."""
-    groups = near_duplicates(docs, id_col=id_col, **options)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return null_safe_join(docs, kept, [id_col], "left_semi", right_keys=["doc_id"])
+    return _grouped(rows, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_each(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of every group of near duplicates, with all its columns: one with the smallest id."""
+    digest = text_digest(F.col(text_col)).alias("digest")
+    rows = materialize(fingerprints(docs, shingle_words, id_col, text_col, digest), "fingerprints")
+    first = _grouped(rows, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    texts = first.groupBy("root", "doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = texts.groupBy("root").agg(F.min(F.struct("digest", "doc_id", "copies")).alias("one"))
+    return take_rows(docs, chosen.select("one.*"), id_col, text_col)

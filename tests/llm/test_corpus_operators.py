@@ -92,6 +92,15 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_text_stays_where_ids_repeat(spark):
+    a, b, c, d = (_words(i, 80) for i in range(60, 64))
+    docs = spark.createDataFrame([(1, a), (1, a), (1, b), (2, a), (2, a), (None, c), (None, c), (None, d), (3, d)],
+                                 "doc_id long, text string").repartition(3)
+    rows = lambda df: sorted(((r.doc_id or 0, r.text) for r in df.collect()))
+    assert rows(exact_dedup.drop_duplicates(docs)) == sorted([(1, b), (2, a), (0, c), (3, d)])
+    assert rows(simhash.keep_one_each(docs)) == sorted([(1, a), (1, b), (0, c), (3, d)])
+
+
 def test_the_index_finds_every_pair_within_three_bits(spark):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(150)]
