@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.workspace import materialize
 
 PREFIX_BYTES = (4, 5, 6)
-# A feature must occur in this share of the toxic texts. As a text has a bounded number of features
-# on average, this also bounds the lexicon: at most that number divided by the share.
-MIN_TOXIC_SHARE = 0.02
+# A feature must occur in this many toxic texts. As the sample is bounded, so is the lexicon.
 MIN_TOXIC_TEXTS = 3
-# Of the texts that hold a feature, at least this share must be toxic. The difference between the
-# classes must also be larger than the largest that so many features would show by chance.
-MIN_PRECISION = 0.8
+# Among the texts that hold a feature, the odds of a toxic one must be this many times those among all
+# texts. The difference between the classes must also be larger than the largest that so many
+# features would show by chance.
+MIN_ODDS_RATIO = 8
 # Labelled texts to learn from: those whose ids come first in hash order.
 TRAINING_TEXTS = 40_000
 # Chance probability of a best passage at which a text counts as likely toxic as not.
@@ -168,8 +167,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_TEXTS,
         return F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / (texts * share))).otherwise(0.0)
 
     ratio = 2 * (surprise("toxic_texts", n_toxic / n_texts) + surprise("clean_texts", 1 - n_toxic / n_texts))
-    words = counts.where(F.col("toxic_texts") >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic)).where(
-        (F.col("toxic_texts") >= MIN_PRECISION * texts) & (ratio >= by_chance)
+    words = counts.where(F.col("toxic_texts") >= MIN_TOXIC_TEXTS).where(
+        (F.col("toxic_texts") * (n_texts - n_toxic) >= MIN_ODDS_RATIO * n_toxic * F.col("clean_texts")) & (ratio >= by_chance)
     ).select("feature", "toxic", "clean", odds.alias("odds")).collect()
     lexicon = {bytes(w.feature): w.odds for w in words}
     toxic, clean = (sum(w[c] for w in words if bytes(w.feature).endswith(b" ")) for c in ("toxic", "clean"))

@@ -230,6 +230,15 @@ def test_toxic_words_are_learned_and_scored(spark, empty):
     assert toxicity.fit_toxicity(empty, docs).lexicon == {}
 
 
+def test_rare_and_ambiguous_toxic_words_are_learned(spark):
+    rng, common = random.Random(8), _words(70, 30).split()
+    rows = [(i, " ".join(rng.choices(common, k=20)), int(i < 300)) for i in range(3000)]
+    # Stand for a rare insult, and for one that clean texts hold too.
+    rows = [(i, t + " zzrare" * (i < 4) + " yyboth" * (280 <= i < 310), toxic) for i, t, toxic in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert {b"zzrare ", b"yyboth "} <= toxicity.fit_toxicity(docs.drop("toxic"), docs).lexicon.keys()
+
+
 def test_passages_are_the_maximal_ones():
     assert toxicity.passages([(0, 4.0), (2, 3.0), (50, 2.0)], -1.0) == [(0, 3, 6.0), (50, 51, 2.0)]
 
