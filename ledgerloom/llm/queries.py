@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
-    byte_bpe, exact_dedup, language_model, line_dedup, mixing, passages, quality_rules, simhash, toxicity,
+    byte_bpe, decontamination, exact_dedup, language_model, line_dedup, mixing, passages, phrases, quality_rules, simhash,
+    toxicity,
 )
 from ledgerloom.llm import personal_data as personal_data_spans
 from ledgerloom.llm.text import documents
@@ -94,3 +95,17 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which ones."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    found = decontamination.find_benchmark_text(documents(spark, folder), items)
+    n_hit = decontamination.count_hits(F.col("hits"))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, folder))
