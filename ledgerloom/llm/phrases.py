@@ -29,8 +29,8 @@ MAX_WORDS = 4
 # A phrase goes if a longer one with its words has at least this percentage of its count.
 CONTAINED = 80
 BLOCK_PHRASES = 2_000_000
-_SHARD_WORDS = 2_000_000
-_HELD_WORDS = 300_000
+_SHARD_WORDS = 1_000_000
+_HELD_WORDS = 100_000
 
 # The byte 0xFF is in no UTF-8 text; it stands for the ends of pieces, the punctuation and line ends below.
 _END = b"\xff"
@@ -116,10 +116,11 @@ def _counted(rows: np.ndarray, n: np.ndarray) -> pd.DataFrame:
 
 
 def _pairs(frames):
+    """Neighbouring frequent words, the first one's number in the upper half of ``pair``."""
     for words in _shards(frames):
         first, second = words[:-1].astype(np.int64), words[1:]
         keys, n = np.unique((first << 32 | second)[(first >= 0) & (second >= 0)], return_counts=True)
-        yield _counted(np.stack([keys >> 32, keys & 0xFFFFFFFF], axis=1), n)
+        yield pd.DataFrame({"pair": keys, "n": n})
 
 
 def _longer(shared, block: int, blocks: int):
@@ -191,7 +192,9 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, lang_col: str = "
                for lang, own in hashed.sort_values("hash").groupby("lang")}
     shards = materialize(texts.mapInPandas(_encode(context.broadcast(numbers)), "words binary"), "word-numbers")
 
-    pairs = materialize(_summed([shards.mapInPandas(_pairs, _COUNTED)], min_count), "pairs")
+    paired = shards.mapInPandas(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    both = [F.expr("int(shiftright(pair, 32))"), F.expr("int(pair & 4294967295)"), *[F.lit(-1)] * (MAX_WORDS - 2)]
+    pairs = materialize(paired.select(*[c.alias(name) for c, name in zip(both, _COLUMNS)], "n"), "pairs")
     longer = _summed([shards.mapInPandas(_longer(trie, block, blocks), _COUNTED)
                       for trie, _, block, blocks in _tries(pairs, block_phrases)], min_count)
     candidates = materialize(pairs.unionByName(longer), "candidate-phrases")

@@ -139,12 +139,16 @@ def _plain_trie(conversations):
         for path, own in members.items())
 
 
-def test_conversation_tree_matches_a_plain_one(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_conversation_tree_matches_a_plain_one(spark, coalesce):
+    # Without coalescing the few paths are spread over several tasks, and nodes between them are joined.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     rng = random.Random(4)
     # Made-up chat turns, few of them, so that conversations share beginnings.
     say = lambda: (rng.choice(["user", "assistant", None]), rng.choice(["hello there", "yes", "no  no no", "", None]))
     talks = {i: [say() for _ in range(rng.choice([1, 2, 2, 3, 12]))] for i in range(3, 400)}
     talks[1000] = talks[7][:1]
+    talks |= {i: talks[7] for i in range(2000, 3200)}
     rows = [(i, None if n == 0 else n, role, text, "x") for i, turns in talks.items() for n, (role, text) in enumerate(turns)]
     rows.append((None, 1, "user", "nobody", "x"))
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, path string").repartition(5)
@@ -152,3 +156,4 @@ def test_conversation_tree_matches_a_plain_one(spark):
     also = spark.createDataFrame([(5000,), (3,)], "conv_id long")
     assert Counter(tuple(r) for r in conversation_trie.prefix_trie(turns, also).collect()) == _plain_trie(want)
     assert conversation_trie.prefix_trie(turns.limit(0)).count() == 0
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
