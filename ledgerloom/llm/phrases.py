@@ -11,6 +11,8 @@ stored numbers, not more memory. The frequent words are broadcast as 12 bytes ea
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -29,8 +31,8 @@ MAX_WORDS = 4
 # A phrase goes if a longer one with its words has at least this percentage of its count.
 CONTAINED = 80
 BLOCK_PHRASES = 2_000_000
-_SHARD_WORDS = 1_000_000
-_HELD_WORDS = 100_000
+_SHARD_WORDS = 400_000
+_HELD_WORDS = 50_000
 
 # The byte 0xFF is in no UTF-8 text; it stands for the ends of pieces, the punctuation and line ends below.
 _END = b"\xff"
@@ -47,30 +49,32 @@ def words_and_ends(text: str | None) -> list[bytes]:
 def _count_words(frames):
     counts: dict[str, Counter] = defaultdict(Counter)
 
-    def flush():
-        rows = [(lang, word.decode(), n) for lang, own in counts.items() for word, n in own.items() if word != _END]
-        counts.clear()
-        return pd.DataFrame(rows, columns=["lang", "word", "n"])
+    def flush(lang):
+        own = counts.pop(lang)
+        own.pop(_END, None)
+        return pd.DataFrame({"lang": lang, "word": [word.decode() for word in own], "n": np.fromiter(own.values(), np.int64, len(own))})
 
     for frame in frames:
         for lang, text in zip(frame.lang, frame.text):
             counts[lang].update(words_and_ends(text))
             if len(counts[lang]) > _HELD_WORDS:
-                yield flush()
-    yield flush()
+                yield flush(lang)
+    for lang in list(counts):
+        yield flush(lang)
 
 
 class _Numbers(dict):
     """Numbers of one language's frequent words, -1 for others. Looked up by hash, recent ones kept."""
 
     def __init__(self, hashes: np.ndarray, numbers: np.ndarray):
-        self.hashes, self.numbers = hashes, numbers
+        # An array reads single values faster than numpy does.
+        self.hashes, self.numbers = array("Q", hashes.tobytes()), numbers
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > _HELD_WORDS:
             self.clear()
         value = xxhash.xxh64_intdigest(word, 42)
-        at = int(self.hashes.searchsorted(np.uint64(value)))
+        at = bisect_left(self.hashes, value)
         known = word != _END and at < len(self.hashes) and self.hashes[at] == value
         self[word] = number = int(self.numbers[at]) if known else -1
         return number
