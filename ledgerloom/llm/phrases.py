@@ -51,8 +51,8 @@ def _count_words(frames):
 
     def flush(lang):
         own = counts.pop(lang)
-        own.pop(_END, None)
-        return pd.DataFrame({"lang": lang, "word": [word.decode() for word in own], "n": np.fromiter(own.values(), np.int64, len(own))})
+        del own[_END]
+        return pd.DataFrame([(lang, word.decode(), n) for word, n in own.items()], columns=["lang", "word", "n"])
 
     for frame in frames:
         for lang, text in zip(frame.lang, frame.text):
@@ -166,7 +166,8 @@ def _tries(phrases: DataFrame, block_phrases: int):
     context = phrases.sparkSession.sparkContext
     blocks = max(1, -(-phrases.count() // block_phrases))
     for block in range(blocks):
-        own = phrases.where(F.col("w0") % blocks == block).select(_COLUMNS).toPandas().to_numpy(np.int32)
+        rows = phrases.where(F.col("w0") % blocks == block).select(_COLUMNS).toArrow()
+        own = np.stack([column.to_numpy() for column in rows.columns], axis=1)
         yield context.broadcast(DoubleArray(own)), context.broadcast(own), block, blocks
 
 
@@ -190,7 +191,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, lang_col: str = "
     frequent = materialize(assign_dense_ids(counts.where(F.col("f") >= min_count), [F.col("lang"), F.col("word")], "number", 0),
                            "frequent-words")
     context = docs.sparkSession.sparkContext
-    hashed = frequent.select("lang", F.xxhash64("word").alias("hash"), F.col("number").cast("int")).toPandas()
+    hashed = frequent.select("lang", F.xxhash64("word").alias("hash"), F.col("number").cast("int")).toArrow().to_pandas()
     hashed["hash"] = hashed["hash"].to_numpy(np.int64).view(np.uint64)
     numbers = {lang: (own["hash"].to_numpy(), own.number.to_numpy())
                for lang, own in hashed.sort_values("hash").groupby("lang")}
