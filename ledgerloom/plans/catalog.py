@@ -5,31 +5,48 @@ writes the next manifest version with Spark's own job commit, so a version becom
 only once it is complete; readers resolve the newest version once and read exactly the files it
 lists. An interrupted commit therefore leaves the previous snapshot current, an append only
 adds a folder to a table's list, and replacing one partition of a table swaps that partition's
-folder while the others stay untouched.
+folder while the others stay untouched. Where the rows to replace share a file with others, the file
+stays as it is and the manifest notes which of its rows no longer count.
+
+The manifest also keeps each part's number of rows and largest id, read from the parquet footers when
+the part is added, so that neither a summary nor the next free id needs a scan.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schema import TABLE_SCHEMAS
+from ledgerloom.schema import TABLE_IDS, TABLE_SCHEMAS
 from ledgerloom.sources.tables import conform
 
 MANIFEST = "_manifest"
 DRAFTS = "_drafts"
+_ENTRY = "table string, path string, base string, without array<string>, rows bigint, last_id bigint"
 
 
 @dataclass(frozen=True)
 class Part:
-    """One folder or file of a table; ``base`` is the table root when ``path`` is a partition."""
+    """One folder or file of a table; ``base`` is the table root when ``path`` is a partition.
+
+    Rows that meet one of the SQL conditions ``without`` are no longer in the table. ``rows`` and
+    ``last_id`` are the number of rows and the largest id, where known.
+    """
 
     path: str
     base: str | None = None
+    without: tuple[str, ...] = ()
+    rows: int | None = None
+    last_id: int | None = None
+
+    def hide(self, condition: str) -> Part:
+        if condition in self.without:
+            return self
+        return replace(self, without=(*self.without, condition), rows=None, last_id=None)
 
 
 class Warehouse:
@@ -39,20 +56,26 @@ class Warehouse:
         self._snapshot: tuple[int, dict[str, list[Part]]] | None = None
 
     # --- reading -----------------------------------------------------------------------
-    def _manifest_rows(self):
-        try:
-            df = self.spark.read.schema(
-                "table string, path string, base string, version bigint"
-            ).json(f"{self.root}/{MANIFEST}")
-        except Exception as exc:  # no manifest folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0, []
-            raise
-        latest = df.agg(F.max("version")).first()[0]
-        if latest is None:
-            return 0, []
-        rows = df.where(F.col("version") == latest).select("table", "path", "base").collect()
-        return latest, rows
+    def _files(self, path: str):
+        """Hadoop's path and file system for a path of this warehouse."""
+        fs = self.spark._jvm.org.apache.hadoop.fs
+        target = fs.Path(path)
+        return target, fs.FileContext.getFileContext(target.toUri(), self.spark._jsc.hadoopConfiguration())
+
+    def _latest_version(self) -> int:
+        """The newest version. Versions have no gaps, so a few look-ups find the last without listing them."""
+        def exists(version: int) -> bool:
+            path, files = self._files(f"{self.root}/{MANIFEST}/version={version}")
+            return files.util().exists(path)
+
+        missing = 1
+        while exists(missing):
+            missing *= 2
+        last = missing // 2
+        while missing - last > 1:
+            middle = (last + missing) // 2
+            last, missing = (middle, missing) if exists(middle) else (last, middle)
+        return last
 
     def snapshot(self, refresh: bool = False) -> tuple[int, dict[str, list[Part]]]:
         """The version this handle reads and its table -> parts map (metadata only).
@@ -66,12 +89,13 @@ class Warehouse:
         return version, {k: list(v) for k, v in tables.items()}
 
     def _resolve(self) -> tuple[int, dict[str, list[Part]]]:
-        version, rows = self._manifest_rows()
+        version = self._latest_version()
         tables: dict[str, list[Part]] = {}
-        for r in rows:
-            parts = tables.setdefault(r["table"], [])
-            if r["path"] is not None:
-                parts.append(Part(r["path"], r["base"]))
+        if version:
+            for r in self.spark.read.schema(_ENTRY).json(f"{self.root}/{MANIFEST}/version={version}").collect():
+                parts = tables.setdefault(r["table"], [])
+                if r["path"] is not None:
+                    parts.append(Part(r["path"], r["base"], tuple(r["without"] or ()), r["rows"], r["last_id"]))
         return version, tables
 
     def tables(self) -> list[str]:
@@ -85,18 +109,26 @@ class Warehouse:
                 raise KeyError(f"table {name!r} is not in the warehouse at {self.root}")
         return read_parts(self.spark, name, parts)
 
-    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
-        """Register the current snapshot's tables as temporary views (``prefix`` + name)."""
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the current snapshot. Tables are named in braces, as in ``{fact_payroll}``;
+        they are handed to this query alone, so the session's own views are neither seen nor replaced."""
         _, tables = self.snapshot()
-        chosen = names or sorted(tables)
-        for name in chosen:
-            read_parts(self.spark, name, tables[name]).createOrReplaceTempView(prefix + name)
-        return [prefix + n for n in chosen]
+        named = {n: read_parts(self.spark, n, parts) for n, parts in tables.items() if f"{{{n}}}" in query}
+        return self.spark.sql(query, **named)
 
-    def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL over the warehouse: every current table is visible under its name."""
-        self.register_views()
-        return self.spark.sql(query)
+    def row_count(self, name: str) -> int:
+        """Rows of a table, from the manifest; only parts of which some rows are gone are counted."""
+        parts = self.snapshot()[1][name]
+        return sum(read_parts(self.spark, name, [p]).count() if p.rows is None else p.rows for p in parts)
+
+    def last_id(self, name: str) -> int:
+        """The largest id of a table, 0 if it has none, from the manifest like ``row_count``."""
+        def of(part: Part) -> int:
+            if part.rows is not None:
+                return part.last_id or 0
+            return read_parts(self.spark, name, [part]).agg(F.max(TABLE_IDS[name])).first()[0] or 0
+
+        return max((of(p) for p in self.snapshot()[1][name]), default=0)
 
     # --- writing -----------------------------------------------------------------------
     def create_tables(self, schemas: dict[str, "object"]) -> list[str]:
@@ -131,10 +163,10 @@ class Warehouse:
         rows = []
         for name, parts in merged.items():
             if parts:
-                rows.extend((name, p.path, p.base) for p in parts)
+                rows.extend((name, *astuple(p)) for p in parts)
             else:
-                rows.append((name, None, None))
-        manifest = self.spark.createDataFrame(rows, "table string, path string, base string")
+                rows.append((name, None, None, None, None, None))
+        manifest = self.spark.createDataFrame(rows, _ENTRY)
         draft = f"{self.root}/{DRAFTS}/{uuid.uuid4().hex}"
         manifest.coalesce(1).write.json(draft)
         self._rename(draft, f"{self.root}/{MANIFEST}/version={nxt}")
@@ -144,17 +176,16 @@ class Warehouse:
     def _rename(self, source: str, target: str) -> None:
         """Move a folder; an existing target is an error and stays as it is."""
         fs = self.spark._jvm.org.apache.hadoop.fs
-        old, new = fs.Path(source), fs.Path(target)
-        context = fs.FileContext.getFileContext(new.toUri(), self.spark._jsc.hadoopConfiguration())
-        context.mkdir(new.getParent(), fs.permission.FsPermission.getDirDefault(), True)
+        new, files = self._files(target)
+        files.mkdir(new.getParent(), fs.permission.FsPermission.getDirDefault(), True)
         no_options = self.spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
-        context.rename(old, new, no_options)
+        files.rename(fs.Path(source), new, no_options)
 
     def write_table(self, name: str, df: DataFrame) -> list[Part]:
         """Write ``df`` as a new version folder of ``name``; the caller commits the parts."""
         location = self.new_location(name)
         df.write.mode("errorifexists").parquet(location)
-        return [Part(location)]
+        return measure_parts(self.spark, name, [Part(location)])
 
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> list[Part]:
         """Write ``df`` split by ``column``; returns one part per partition written.
@@ -169,7 +200,27 @@ class Warehouse:
             for piece in f.split("/"):
                 if piece.startswith(f"{column}="):
                     folders.add(piece)
-        return [Part(f"{location}/{piece}", location) for piece in sorted(folders)]
+        return measure_parts(self.spark, name, [Part(f"{location}/{piece}", location) for piece in sorted(folders)])
+
+
+def measure_parts(spark: SparkSession, name: str, parts: list[Part]) -> list[Part]:
+    """The parts with their number of rows and, for tables with an id, the largest one.
+
+    A session of its own lets Spark answer from the parquet footers; no column is read.
+    """
+    id_column = TABLE_IDS.get(name)
+    if id_column is None or not parts:
+        return parts
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    frames = [
+        footers.read.schema(f"{id_column} bigint").parquet(p.path)
+        .agg(F.coalesce(F.count(F.lit(1)), F.lit(0)).alias("rows"), F.max(id_column).alias("last_id"))
+        .select(F.lit(i).alias("part"), "rows", "last_id")
+        for i, p in enumerate(parts)]
+    found = {r["part"]: r for r in reduce(DataFrame.unionByName, frames).collect()}
+    return [replace(p, rows=found[i]["rows"], last_id=found[i]["last_id"]) for i, p in enumerate(parts)]
 
 
 def read_parts(spark: SparkSession, name: str, parts: list[Part]) -> DataFrame:
@@ -183,16 +234,16 @@ def read_parts(spark: SparkSession, name: str, parts: list[Part]) -> DataFrame:
         if schema is None:
             raise KeyError(f"table {name!r} has no data")
         return spark.createDataFrame([], schema)
-    groups: dict[str | None, list[str]] = {}
+    groups: dict[tuple, list[str]] = {}
     for p in parts:
-        groups.setdefault(p.base, []).append(p.path)
+        groups.setdefault((p.base, p.without), []).append(p.path)
     frames = []
-    for base, paths in groups.items():
+    for (base, without), paths in groups.items():
         reader = spark.read if schema is None else spark.read.schema(schema)
-        if base is None:
-            frames.extend(conform(reader.parquet(path), name) for path in paths)
-        else:
-            frames.append(conform(reader.option("basePath", base).parquet(*paths), name))
+        frame = conform((reader if base is None else reader.option("basePath", base)).parquet(*paths), name)
+        for condition in without:
+            frame = frame.where(f"NOT coalesce({condition}, false)")
+        frames.append(frame)
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -208,5 +259,5 @@ def partition_value(part: Part, column: str) -> str | None:
 def seed_warehouse(spark: SparkSession, root: str, tables: dict[str, str]) -> Warehouse:
     """Start a warehouse whose first snapshot points at existing parquet files (no copy)."""
     wh = Warehouse(spark, root)
-    wh.commit({name: [Part(path)] for name, path in tables.items()})
+    wh.commit({name: measure_parts(spark, name, [Part(path)]) for name, path in tables.items()})
     return wh

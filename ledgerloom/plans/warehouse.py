@@ -159,11 +159,6 @@ def merged_dimensions(wh: Warehouse, records: DataFrame) -> tuple[dict[str, Data
     return merged, appends
 
 
-def _next_payroll_id(fact: DataFrame) -> int:
-    top = fact.agg(F.max("payroll_id")).first()[0]
-    return int(top or 0) + 1
-
-
 def append_increment(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Load newly landed extracts: merge dimensions, append keyed fact rows, record the files.
 
@@ -175,7 +170,7 @@ def append_increment(wh: Warehouse, raw: DataFrame) -> DataFrame:
     staged = stage_extracts(fresh)
     _, records = _persist(wh, CLEANED, clean_records(staged))
     dims, appends = merged_dimensions(wh, records)
-    start = _next_payroll_id(wh.read(FACT))
+    start = wh.last_id(FACT) + 1
     rows = assign_payroll_ids(build_fact_rows(records, dims, smallest=True), start=start)
     appends[FACT], new_rows = _write_fact(wh, rows, numbered=True)
     appends[REGISTRY], _ = _persist(wh, REGISTRY, loaded_slices(fresh))
@@ -183,24 +178,14 @@ def append_increment(wh: Warehouse, raw: DataFrame) -> DataFrame:
     return new_rows
 
 
-def ensure_fact_layout(wh: Warehouse) -> None:
-    """Rewrite the fact table split by time_id if it is not already (rows unchanged)."""
-    parts = wh.snapshot()[1][FACT]
-    if all(partition_value(p, LAYOUT_PARTITION) is not None for p in parts):
-        return
-    new_parts, _ = _write_fact(wh, wh.read(FACT))
-    wh.commit({FACT: new_parts})
-
-
 def reload_fiscal_year(wh: Warehouse, raw: DataFrame, fiscal_year: int) -> DataFrame:
     """Replace fiscal year ``fiscal_year``'s slice of the fact with rows rebuilt from ``raw``.
 
-    Dimensions are merged with every landed record first. Other years' partitions are kept
-    as the same files; the year's old partitions are dropped from the snapshot and its new
-    rows (payroll ids after the current largest) are added. The year's arrivals are recorded as
-    loaded, so a later increment does not add them again. Returns the whole new fact.
+    Dimensions are merged with every landed record first. No file is rewritten: the year's own
+    partitions are dropped from the snapshot, its rows in files shared with other years are marked as
+    gone, and its new rows (payroll ids after the current largest) are added. The year's arrivals are
+    recorded as loaded, so a later increment does not add them again. Returns the whole new fact.
     """
-    ensure_fact_layout(wh)
     version, snap = wh.snapshot()
     staged = stage_extracts(raw)
     _, records = _persist(wh, CLEANED, clean_records(staged))
@@ -208,13 +193,15 @@ def reload_fiscal_year(wh: Warehouse, raw: DataFrame, fiscal_year: int) -> DataF
     year_ids = {
         str(r[0]) for r in dims[TIME.table].where(F.col("fiscal_year") == F.lit(fiscal_year)).select(TIME.id_column).collect()
     }
-    start = _next_payroll_id(wh.read(FACT))
+    start = wh.last_id(FACT) + 1
     year_records = records.where(F.col("fiscal_year") == F.lit(fiscal_year))
     rows = assign_payroll_ids(build_fact_rows(year_records, dims, smallest=True), start=start)
     new_parts, _ = _write_fact(wh, rows, numbered=True)
     appends[REGISTRY], _ = _persist(
         wh, REGISTRY, loaded_slices(raw).where(F.col("fiscal_year") == F.lit(fiscal_year)))
-    kept = [p for p in snap[FACT] if partition_value(p, LAYOUT_PARTITION) not in year_ids]
+    split = {p: partition_value(p, LAYOUT_PARTITION) for p in snap[FACT]}
+    gone = f"{LAYOUT_PARTITION} IN ({', '.join(sorted(year_ids))})"
+    kept = [p.hide(gone) if value is None and year_ids else p for p, value in split.items() if value not in year_ids]
     wh.commit({FACT: kept + new_parts}, appends=appends, base_version=version)
     return wh.read(FACT)
 
@@ -257,11 +244,12 @@ def publish(wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         changes[name] = wh.write_table(name, df)
     wh.commit(changes)
-    return row_counts({n: wh.read(n) for n in tables})
+    return load_summary(wh, list(tables))
 
 
 def load_summary(wh: Warehouse, names=WAREHOUSE_TABLES) -> DataFrame:
-    return row_counts({n: wh.read(n) for n in names})
+    """(table_name, row_count) of the current snapshot, from the counts kept with it."""
+    return wh.spark.createDataFrame([(n, wh.row_count(n)) for n in names], "table_name string, row_count bigint")
 
 
 def create_star_schema(wh: Warehouse) -> list[str]:

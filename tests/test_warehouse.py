@@ -15,7 +15,7 @@ from ledgerloom.operators.identity import assign_dense_ids
 from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.catalog import Part, Warehouse, partition_value, seed_warehouse
-from ledgerloom.schema import DIMENSIONS, EMPLOYEE, WAREHOUSE_TABLES
+from ledgerloom.schema import DIMENSIONS, EMPLOYEE, TABLE_IDS, WAREHOUSE_TABLES
 from ledgerloom.sources.tables import read_folder_table, table_path
 
 
@@ -91,6 +91,36 @@ def test_reload_year_twice_gives_same_rows(spark, odd, raw, workdir):
     assert all(p in parts_twice for p in untouched)
 
 
+def test_reload_leaves_an_unsplit_file_as_it_is(spark, odd, raw, workdir):
+    wh = _seed(spark, odd, f"{workdir}/wh")
+    before, year = wh.read("fact_payroll"), 2018
+    after = W.reload_fiscal_year(wh, raw, year)
+    assert table_path(odd, "fact_payroll") in [p.path for p in wh.snapshot()[1]["fact_payroll"]]
+    ids = {r[0] for r in wh.read("dim_time").where(F.col("fiscal_year") == year).collect()}
+    rows = lambda df: sorted(map(tuple, df.where(~F.coalesce(F.col("time_id").isin(ids), F.lit(False))).collect()), key=str)
+    assert rows(before) == rows(after)
+    year_rows = clean_records(stage_extracts(raw)).where(F.col("fiscal_year") == year).count()
+    assert after.where(F.col("time_id").isin(ids)).count() == year_rows
+
+
+def test_manifest_knows_counts_and_largest_ids(spark, odd, raw, workdir):
+    wh = _seed(spark, odd, f"{workdir}/wh")
+    for load in (lambda: None, lambda: W.append_increment(wh, raw), lambda: W.reload_fiscal_year(wh, raw, 2019)):
+        load()
+        for name, id_column in TABLE_IDS.items():
+            want = wh.read(name).agg(F.count(F.lit(1)), F.max(id_column)).first()
+            assert (wh.row_count(name), wh.last_id(name)) == tuple(want)
+
+
+def test_newest_version_is_found_among_many(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    assert wh.snapshot()[0] == 0
+    for version in range(1, 10):
+        wh.commit({f"t{version}": []})
+        assert Warehouse(spark, f"{workdir}/wh").snapshot()[0] == version
+    assert len(Warehouse(spark, f"{workdir}/wh").tables()) == 9
+
+
 def test_increment_after_reload_skips_the_reloaded_year(spark, odd, raw, workdir):
     wh = _seed(spark, odd, f"{workdir}/wh")
     year = 2019
@@ -180,7 +210,11 @@ def test_create_star_schema_and_sql(spark, odd, workdir):
     assert wh.read("fact_payroll").count() == 0
     assert wh.read("dim_employee").schema.simpleString().startswith("struct<employee_id:bigint")
     seeded = _seed(spark, odd, f"{workdir}/seeded")
-    n = seeded.sql("SELECT count(*) AS n FROM fact_payroll f JOIN dim_time t ON f.time_id = t.time_id").first()[0]
+    # A view of the session with the name of a table is not touched.
+    spark.range(3).createOrReplaceTempView("dim_time")
+    n = seeded.sql("SELECT count(*) AS n FROM {fact_payroll} f JOIN {dim_time} t ON f.time_id = t.time_id").first()[0]
+    assert spark.table("dim_time").count() == 3
+    spark.catalog.dropTempView("dim_time")
     expected = read_folder_table(spark, odd, "fact_payroll").join(
         read_folder_table(spark, odd, "dim_time"), "time_id").count()
     assert n == expected
