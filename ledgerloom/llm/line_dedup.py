@@ -1,7 +1,12 @@
-"""Remove lines that an earlier document, or an earlier place in the same one, already holds.
+"""Remove paragraphs that an earlier document, or an earlier place in the same one, already holds.
 
-Lines are compared by a 128-bit digest of their words with A-Z lower-cased, so spacing and ASCII case
-don't matter. Of all lines with one digest the first by document id and place stays.
+A paragraph is made of whole lines: from every line on, as many as it takes to reach ``MIN_WORDS`` words.
+So every line is compared, a short one together with its neighbours, and a short line that recurs between
+different neighbours stays. The last lines of a text form a paragraph with those before them, and a
+shorter text is one paragraph.
+
+Paragraphs are compared by a 128-bit digest of their words with A-Z lower-cased, so spacing, line ends and
+ASCII case don't matter. Of all places with one digest the first by document id and start stays.
 """
 
 from __future__ import annotations
@@ -15,50 +20,74 @@ from ledgerloom.llm.text import folded_words
 from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.plans.workspace import materialize
 
-# Every line that holds a word counts; blank lines are left alone.
-MIN_WORDS = 1
-
-
-def _lines(min_words: int):
-    def cut(frames):
+MIN_WORDS = 20
+# Places of one frequent paragraph are dealt to up to this many tasks.
+_SHARDS = 32
+
+
+def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes]]]:
+    """Start, end (code points, without the last line feed) and words of every paragraph."""
+    lines, start = [], 0
+    for line in (text or "").split("\n"):
+        if words := folded_words(line):
+            lines.append((start, start + len(line), words))
+        start += len(line) + 1
+    spans, after, n_words = [], 0, 0
+    for first, (_, _, words) in enumerate(lines):
+        while n_words < min_words and after < len(lines):
+            n_words += len(lines[after][2])
+            after += 1
+        if n_words < min_words:
+            break
+        spans.append((first, after))
+        n_words -= len(words)
+    if lines and (not spans or spans[-1][1] < len(lines)):
+        spans.append((spans[-1][0] if spans else 0, len(lines)))
+    return [(lines[a][0], lines[b - 1][1], [w for _, _, words in lines[a:b] for w in words]) for a, b in spans]
+
+
+def _digests(min_words: int):
+    def digest(frames):
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame.doc_id, frame.text):
-                start = 0
-                for line in (text or "").split("\n"):
-                    words = folded_words(line)
-                    if len(words) >= min_words:
-                        rows.append((doc_id, start, start + len(line), len(words), xxhash.xxh3_128_digest(b" ".join(words))))
-                    start += len(line) + 1
+            rows = [(doc_id, start, end, len(words), xxhash.xxh3_128_digest(b" ".join(words)))
+                    for doc_id, text in zip(frame.doc_id, frame.text) for start, end, words in paragraphs(text, min_words)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "n_words", "digest"])
 
-    return cut
+    return digest
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """One row per line to remove: ``doc_id``, ``start`` and ``end`` in code points of the original
-    text (the line feed left out), ``n_words``, and the place ``kept_doc_id``, ``kept_start`` that stays.
+    """One row per place of every paragraph that has several: ``doc_id``, ``start`` and ``end`` in code points
+    of the original text, ``n_words``, ``kept`` (true for the place that stays), and where that one is,
+    ``kept_doc_id`` and ``kept_start``. Paragraphs overlap, so places of one document can too.
 
-    Null and empty texts have no lines, rows with a null id are passed over, and rows that repeat an
+    Null and empty texts have no paragraphs, rows with a null id are passed over, and rows that repeat an
     id and text are one document.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),
                                                          F.col(text_col).alias("text"))
-    lines = materialize(texts.mapInPandas(
-        _lines(min_words), "doc_id long, start long, end long, n_words long, digest binary"), "lines")
-    first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    again = lines.join(first.where("n > 1").drop("n"), "digest")
-    return again.where(F.struct("doc_id", "start") != F.col("first")).select(
-        "doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("kept_doc_id"),
-        F.col("first.start").alias("kept_start"))
+    places = materialize(texts.mapInPandas(
+        _digests(min_words), "doc_id long, start long, end long, n_words long, digest binary"), "paragraphs")
+    places = places.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_SHARDS)).cast("int"))
+    first = places.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"),
+        F.bit_or(F.expr("shiftleft(1, shard)")).alias("shards")).where("first < last")
+    dealt = first.select("digest", "first", F.explode(F.expr(
+        f"filter(sequence(0, {_SHARDS - 1}), i -> shards & shiftleft(1, i) != 0)")).alias("shard"))
+    return places.join(dealt, ["digest", "shard"]).select(
+        "doc_id", "start", "end", "n_words", (F.struct("doc_id", "start") == F.col("first")).alias("kept"),
+        F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """All documents with their repeated lines cut out of the text, and ``removed``: where the cut
-    lines lay in the original text."""
-    gone = repeated_lines(docs, min_words, id_col, text_col).groupBy("doc_id").agg(
+    """All documents with their repeated paragraphs cut out of the text, but for the first place of each.
+
+    The column ``removed`` tells where the cut lines lay in the original text, null where none did; a column
+    of that name is replaced. Null texts stay null, and no document is dropped.
+    """
+    gone = repeated_lines(docs, min_words, id_col, text_col).where("NOT kept").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
     @F.pandas_udf("string")
@@ -69,10 +98,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
             at, parts = 0, []
             for span in removed:
                 parts.append(text[at:span["start"]])
-                at = span["end"] + 1
+                at = max(at, span["end"] + 1)
             return "".join([*parts, text[at:]])
 
         return pd.Series([left(t, r) for t, r in zip(texts, spans)], dtype=object)
 
-    return null_safe_join(docs, gone, [id_col], "left", right_keys=["doc_id"]).withColumn(
+    others = docs.drop("removed")
+    return null_safe_join(others, gone, [id_col], "left", right_keys=["doc_id"]).withColumn(
         text_col, cut(F.col(text_col), F.col("removed")))

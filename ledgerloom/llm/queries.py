@@ -83,7 +83,7 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines to remove because an earlier place already holds them."""
+    """Every place of the paragraphs that the corpus holds more than once, and which place stays."""
     return line_dedup.repeated_lines(documents(spark, folder))
 
 

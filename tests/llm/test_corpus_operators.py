@@ -132,13 +132,9 @@ def test_mix_comes_near_every_target(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
-def test_shared_passages_and_repeated_lines(docs, empty):
+def test_shared_passages(docs, empty):
     found = {(r.doc_id, r.start, r.end, r.other_id) for r in passages.shared_passages(docs).collect()}
     assert {(10, 40, 100, 11), (11, 0, 60, 10), (7, 0, 300, 8), (8, 0, 300, 7)} == found
-    lines = {(r.doc_id, r.start, r.kept_doc_id) for r in line_dedup.repeated_lines(docs).collect()}
-    assert {(8, 0, 7), (13, 0, 12), (4, 0, 3)} < lines and len(lines) == 4
-    cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert cut[13] == _words(8, 20) + "\n" and cut[0] is None
     assert passages.shared_passages(empty).count() == line_dedup.repeated_lines(empty).count() == 0
 
 
@@ -166,10 +162,33 @@ def test_every_shared_passage_is_found_whole(spark):
     assert want and {(r.doc_id, at) for r in found for at in range(r.start, r.end)} == want
 
 
-def test_short_lines_are_removed_and_blank_ones_stay(spark):
-    docs = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "second\n\nread  MORE\nfirst")], "doc_id long, text string")
+def test_repeated_paragraphs_match_a_plain_search(spark):
+    rng = random.Random(31)
+    pool = [_words(80 + i, rng.choice([1, 3, 8, 25])) for i in range(14)]
+    line = lambda: rng.choice([str.upper, str])(rng.choice(pool)) + rng.choice(["", " "])
+    texts = {i: "\n".join("" if rng.random() < 0.1 else line() for _ in range(rng.randint(0, 9))) for i in range(250)}
+    places = {}
+    for i, text in texts.items():
+        spans, start = [], 0
+        for line in text.split("\n"):
+            spans.append((start, start + len(line)))
+            start += len(line) + 1
+        spans = [(a, b) for a, b in spans if text[a:b].strip()]
+        n = lambda a, b: len(text[a:b].split())
+        units = {(a, next((b for _, b in spans[k:] if n(a, b) >= 20), None)) for k, (a, _) in enumerate(spans)}
+        units = {(a, b) for a, b in units if b}
+        if spans:
+            units.add((max((a for a, _ in spans if n(a, len(text)) >= 20), default=spans[0][0]), spans[-1][1]))
+        for a, b in units:
+            places.setdefault(" ".join(text[a:b].lower().split()), []).append((i, a, b))
+    want = {(*place, place == min(own)) for own in places.values() if len(own) > 1 for place in own}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, removed string").repartition(5)
+    assert len(want) > 100 and {(r.doc_id, r.start, r.end, r.kept) for r in line_dedup.repeated_lines(docs).collect()} == want
     cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert cut == {1: "Read more\n\nfirst", 2: "second\n\n"}
+    gone = {i: {k for j, a, b, kept in want if i == j and not kept for k in range(a, b + 1)} for i in texts}
+    assert cut == {i: "".join(c for k, c in enumerate(t) if k not in gone[i]) for i, t in texts.items()}
+    lines = lambda docs: {" ".join(line.lower().split()) for text in docs.values() for line in text.split("\n")} - {""}
+    assert lines(cut) == lines(texts)
 
 
 def test_language_model_is_a_distribution_that_beats_word_counts(docs, spark, empty):
