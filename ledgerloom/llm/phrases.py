@@ -81,35 +81,32 @@ class _Numbers(dict):
 
 
 def _encode(shared):
-    """Whole texts as runs of word numbers, gathered by language into shards."""
+    """Every text as the numbers of its words, -1 for rare ones and where a piece ends."""
     def encode(frames):
         numbers = {lang: _Numbers(*arrays) for lang, arrays in shared.value.items()}
-        held: dict[str, list[np.ndarray]] = defaultdict(list)
-        sizes: Counter = Counter()
-
-        def shard(lang):
-            sizes.pop(lang)
-            return np.concatenate(held.pop(lang)).tobytes()
-
         for frame in frames:
-            full = []
+            rows = []
             for lang, text in zip(frame.lang, frame.text):
                 if lang in numbers:
                     words = words_and_ends(text)
-                    held[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
-                    sizes[lang] += len(words)
-                    if sizes[lang] >= _SHARD_WORDS:
-                        full.append(shard(lang))
-            yield pd.DataFrame({"words": full})
-        yield pd.DataFrame({"words": [shard(lang) for lang in list(held)]})
+                    rows.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)).tobytes())
+            yield pd.DataFrame({"words": rows})
 
     return encode
 
 
 def _shards(frames) -> Iterator[np.ndarray]:
+    """The numbers of many texts in a row. Numbers of different languages differ, so languages can mix."""
+    held, size = [], 0
     for frame in frames:
         for words in frame.words:
-            yield np.frombuffer(words, np.int32)
+            held.append(words)
+            size += len(words)
+            if size >= 4 * _SHARD_WORDS:
+                yield np.frombuffer(b"".join(held), np.int32)
+                held, size = [], 0
+    if held:
+        yield np.frombuffer(b"".join(held), np.int32)
 
 
 def _counted(rows: np.ndarray, n: np.ndarray) -> pd.DataFrame:
