@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.common import dims, staged_rows, table, warehouse_tables
 from ledgerloom.operators import integrity as I
-from ledgerloom.operators.cleaning import clean_records
+from ledgerloom.operators.cleaning import clean_records as clean
 from ledgerloom.operators.fact import repeat_groups
 from ledgerloom.schema import TABLE_IDS
 
@@ -29,5 +29,15 @@ def fact_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_warehouse_years(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and pay per fiscal year in the warehouse against the landed extracts."""
-    return I.reconcile_years(clean_records(staged_rows(spark, folder)), table(spark, folder, "fact_payroll"),
+    return I.reconcile_years(clean(staged_rows(spark, folder)), table(spark, folder, "fact_payroll"),
                              table(spark, folder, "dim_time"))
+
+
+def suspect_pay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose base salary can't fit their pay basis."""
+    return I.suspect_pay_rates(table(spark, folder, "fact_payroll"))
+
+
+def values_over_column_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned texts that a database with the warehouse's schema would refuse."""
+    return I.values_over_limit(clean(staged_rows(spark, folder)))

@@ -15,6 +15,7 @@ from ledgerloom.jobs.common import (
     table,
     warehouse_tables,
 )
+from ledgerloom.operators import careers
 from ledgerloom.operators.cleaning import clean_records as clean
 from ledgerloom.operators.cleaning import rejected_rows
 from ledgerloom.operators.dimensions import added_members, build_dimension, members_long, new_members_long
@@ -195,6 +196,7 @@ def csv_to_payroll_reports(spark: SparkSession, folder: str) -> DataFrame:
     The warehouse also gets a ``load_summary`` table with the row count of every table written.
     """
     wh = fresh_warehouse(spark, "csv-warehouse")
+    W.create_star_schema(wh)
     summary = W.rebuild(wh, rows_of_csv_texts(table(spark, folder, CSV_FILES)))
     wh.commit({"load_summary": wh.write_table("load_summary", summary)})
     return all_reports(wh.read(W.FACT), {d.table: wh.read(d.table) for d in MEMBER_DIMENSIONS})
@@ -203,3 +205,26 @@ def csv_to_payroll_reports(spark: SparkSession, folder: str) -> DataFrame:
 def conform_warehouse_members(spark: SparkSession, folder: str) -> DataFrame:
     """Merge repeated dimension members and repoint the fact; returns the whole new fact."""
     return W.conform_members(seeded_warehouse(spark, folder, "conform"))
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair members, keys and repeated rows of the existing warehouse; returns the repaired fact."""
+    return W.repair(seeded_warehouse(spark, folder, "repair"))
+
+
+def restore_start_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned records with missing start dates filled from the same person's other records."""
+    return careers.restore_start_dates(materialize(clean(staged_rows(spark, folder)), "cleaned"))
+
+
+def employee_job_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every employee's history of jobs as a table; returns it."""
+    wh = fresh_warehouse(spark, "history")
+    parts = wh.write_table("job_history", careers.job_history(restore_start_dates(spark, folder)))
+    wh.commit({"job_history": parts})
+    return read_parts(spark, "job_history", parts)
+
+
+def payroll_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each agency's payroll rose or fell: people who joined, left and stayed."""
+    return seeded_warehouse(spark, folder, "change").sql(careers.PAYROLL_CHANGE)

@@ -7,7 +7,7 @@ composed into the statements below.
 
 from __future__ import annotations
 
-from ledgerloom.schema import NULL_TOKENS, PAYLOAD_COLUMNS
+from ledgerloom.schema import COLUMN_LIMITS, NULL_TOKENS, PAYLOAD_COLUMNS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _NUM = r"[+-]?(\d+(\.\d*)?|\.\d+)"
@@ -529,3 +529,62 @@ CONFORM_WAREHOUSE_MEMBERS = (
     ])
     + f", f.time_id, {_MEASURES} FROM fact_payroll f"
 )
+
+_RESTORED = (
+    f"{CLEAN_CTES}, dated AS (SELECT last_name AS l, first_name AS f, {_canon('agency_name')} AS a, min(agency_start_date) AS d "
+    "FROM clean WHERE last_name <> 'Unknown' AND first_name <> 'Unknown' AND agency_start_date IS NOT NULL "
+    "GROUP BY ALL HAVING count(DISTINCT agency_start_date) = 1), restored AS (SELECT DISTINCT clean.* "
+    "REPLACE (coalesce(agency_start_date, d) AS agency_start_date) FROM clean LEFT JOIN dated "
+    f"ON last_name = l AND first_name = f AND {_canon('agency_name')} IS NOT DISTINCT FROM a)"
+)
+RESTORE_START_DATES = f"WITH {_RESTORED} SELECT * FROM restored"
+_JOB = "last_name, first_name, agency_start_date, cleaned_agency, cleaned_title"
+EMPLOYEE_JOB_HISTORY = (
+    f"WITH {_RESTORED}, y AS (SELECT last_name, first_name, agency_start_date, {_canon('agency_name')} AS cleaned_agency, "
+    f"{_canon('title_description')} AS cleaned_title, fiscal_year, sum(regular_gross_paid + total_ot_paid + total_other_pay) AS pay "
+    "FROM restored WHERE fiscal_year IS NOT NULL GROUP BY ALL), "
+    f"s AS (SELECT *, fiscal_year - 1 IS DISTINCT FROM lag(fiscal_year) OVER (PARTITION BY {_JOB} ORDER BY fiscal_year) AS starts FROM y), "
+    f"r AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY {_JOB} ORDER BY fiscal_year) AS run FROM s) "
+    f"SELECT {_JOB}, min(fiscal_year) AS from_year, max(fiscal_year) AS to_year, sum(pay)::DOUBLE AS total_paid FROM r GROUP BY {_JOB}, run"
+)
+PAYROLL_CHANGE_DRIVERS = (
+    f"WITH p AS (SELECT fiscal_year AS y, {_canon('agency_name')} AS a, employee_id AS e, sum({_PAY}) AS pay FROM fact_payroll f "
+    "JOIN dim_agency USING (agency_id) JOIN dim_time USING (time_id) WHERE fiscal_year IS NOT NULL GROUP BY ALL), "
+    "j AS (SELECT coalesce(n.y, b.y + 1) AS y, coalesce(n.a, b.a) AS a, coalesce(n.e, b.e) AS e, n.pay AS now, b.pay AS old FROM p n FULL JOIN p b "
+    "ON n.y = b.y + 1 AND n.a IS NOT DISTINCT FROM b.a AND n.e IS NOT DISTINCT FROM b.e), "
+    "k AS (SELECT *, coalesce(now, 0) - coalesce(old, 0) AS change, CASE WHEN e IS NULL THEN 'unknown' WHEN old IS NULL THEN 'joined' "
+    "WHEN now IS NULL THEN 'left' ELSE 'stayed' END AS why FROM j WHERE y IN (SELECT y FROM p) AND y - 1 IN (SELECT y FROM p)) "
+    "SELECT y AS fiscal_year, a AS cleaned_agency, sum(change)::DOUBLE AS payroll_change, "
+    + ", ".join(f"coalesce(sum(change) FILTER (why = '{w}'), 0)::DOUBLE AS {c}" for w, c in [
+        ("joined", "joined_pay"), ("left", "left_pay"), ("stayed", "stayed_change"), ("unknown", "unknown_change")])
+    + " FROM k GROUP BY ALL"
+)
+SUSPECT_PAY_RATES = (
+    f"WITH b AS (SELECT payroll_id, {_canon('pay_basis')} AS basis, base_salary AS pay FROM fact_payroll WHERE pay_basis IS NOT NULL), "
+    "o AS (SELECT *, row_number() OVER (PARTITION BY basis ORDER BY pay) AS i, count(*) OVER (PARTITION BY basis) AS n FROM b), "
+    "m AS (SELECT basis, pay AS median FROM o WHERE i = (n + 1) // 2) "
+    "SELECT payroll_id, basis AS cleaned_basis, pay AS base_salary, median AS median_salary FROM b JOIN m USING (basis) "
+    "WHERE pay * 10 < median OR pay > median * 10"
+)
+VALUES_OVER_COLUMN_LIMIT = f"WITH {CLEAN_CTES} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, length({c})::INTEGER AS length, {n}::INTEGER AS max_length, count(*) AS rows "
+    f"FROM clean WHERE length({c}) > {n} GROUP BY {c}" for (t, c), n in COLUMN_LIMITS.items())
+
+
+def _found(dim: str, id_col: str, missing: str) -> str:
+    """The conformed fact's id of ``dim``, or that of the missing member where it is null or unknown."""
+    return (f"coalesce((SELECT min({id_col}) FROM {dim} d WHERE d.{id_col} = c.{id_col}), (SELECT min({id_col}) FROM {dim} WHERE {missing}), "
+            f"(SELECT coalesce(max({id_col}), 0) + 1 FROM {dim})) AS {id_col}")
+
+
+REPAIR_WAREHOUSE = (
+    f"WITH c AS ({CONFORM_WAREHOUSE_MEMBERS}), r AS (SELECT payroll_id, "
+    + ", ".join([
+        _found("dim_employee", "employee_id", "last_name = 'Unknown' AND first_name = 'Unknown' AND agency_start_date IS NULL"),
+        _found("dim_agency", "agency_id", "agency_name IS NULL"),
+        _found("dim_title", "title_id", f"{_canon('title_description')} = 'UNKNOWN'"),
+        _found("dim_location", "location_id", f"{_canon('borough')} = 'UNKNOWN'"),
+        _found("dim_time", "time_id", "fiscal_year IS NULL"),
+    ])
+    + f", {_MEASURES} FROM c) SELECT min(payroll_id) AS payroll_id, * EXCLUDE (payroll_id) FROM r GROUP BY ALL"
+)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import canonical_text
 from ledgerloom.operators.identity import assign_dense_ids
 from ledgerloom.operators.joins import null_safe_join
-from ledgerloom.schema import AGENCY, DIMENSIONS, EMPLOYEE, LOCATION, MEMBER_DIMENSIONS, TIME, TITLE, Dimension
+from ledgerloom.schema import AGENCY, DIMENSIONS, EMPLOYEE, LOCATION, MEMBER_DIMENSIONS, MISSING_MEMBERS, TIME, TITLE, Dimension
 
 
 def member_order(dim: Dimension) -> list[Column]:
@@ -84,6 +84,18 @@ def kept_members(merged: DataFrame, dim: Dimension) -> DataFrame:
     return merged.where(F.col(dim.id_column).eqNullSafe(F.col("kept_id"))).drop("kept_id")
 
 
+def missing_member(members: DataFrame, dim: Dimension, next_id: int) -> tuple[int, bool]:
+    """The smallest id of the member that stands for a missing value, or ``next_id`` and true if there is none."""
+    def same(column: str, value) -> Column:
+        plain = dim in (EMPLOYEE, TIME)
+        return (F.col(column) if plain else canonical_text(F.col(column))).eqNullSafe(
+            F.lit(value if plain or value is None else value.upper()))
+
+    matches = reduce(lambda a, b: a & b, [same(c, v) for c, v in zip(dim.key, MISSING_MEMBERS[dim.table])])
+    found = members.where(matches).agg(F.min(dim.id_column)).first()[0]
+    return (next_id, True) if found is None else (int(found), False)
+
+
 def members_long(dims: dict[str, DataFrame]) -> DataFrame:
     """Single-column dimensions as (dimension, member_id, member) with members as text."""
     frames = []

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import canonical_text
 from ledgerloom.operators.reports import payroll_amount
-from ledgerloom.schema import FOREIGN_KEYS
+from ledgerloom.schema import COLUMN_LIMITS, FOREIGN_KEYS
 
 
 def audit_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -97,3 +98,30 @@ def reconcile_years(records: DataFrame, fact: DataFrame, dim_time: DataFrame) ->
         F.col("warehouse_pay").cast("double").alias("warehouse_payroll"),
         F.expr("extract_rows = warehouse_rows AND extract_pay = warehouse_pay").alias("matches"),
     )
+
+
+def values_over_limit(records: DataFrame, limits: dict[tuple[str, str], int] = COLUMN_LIMITS) -> DataFrame:
+    """(table_name, column_name, value, length, max_length, rows) for each text longer than its column allows."""
+    checks = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("value"),
+                       F.length(column).alias("length"), F.lit(most).alias("max_length"))
+              for (table, column), most in limits.items()]
+    too_long = F.filter(F.array(checks), lambda c: c["length"] > c["max_length"])
+    found = records.select(F.explode(too_long).alias("found")).select("found.*")
+    return found.groupBy(found.columns).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def suspect_pay_rates(fact: DataFrame, factor: int = 10) -> DataFrame:
+    """(payroll_id, cleaned_basis, base_salary, median_salary) for salaries more than ``factor`` times above or
+    below the median of their merged pay basis.
+
+    The median is exact. Rows are first counted per salary, and only those counts are put in order.
+    """
+    rows = fact.where("pay_basis IS NOT NULL").select("payroll_id", canonical_text(F.col("pay_basis")).alias("cleaned_basis"), "base_salary")
+    counts = rows.groupBy("cleaned_basis", "base_salary").agg(F.count(F.lit(1)).alias("n"))
+    basis = Window.partitionBy("cleaned_basis")
+    upto = counts.select("cleaned_basis", "base_salary", F.sum("n").over(basis.orderBy("base_salary")).alias("upto"))
+    sizes = counts.groupBy("cleaned_basis").agg(F.sum("n").alias("size"))
+    medians = upto.join(sizes, "cleaned_basis").where("2 * upto >= size").groupBy("cleaned_basis").agg(
+        F.min("base_salary").alias("median_salary"))
+    far = f"base_salary * {factor} < median_salary OR base_salary > median_salary * {factor}"
+    return rows.join(medians, "cleaned_basis").where(far).select("payroll_id", "cleaned_basis", "base_salary", "median_salary")

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import parse_fiscal_year
 from ledgerloom.operators.cleaning import clean_records
-from ledgerloom.operators.dimensions import added_members, build_dimension, kept_members, merged_ids
+from ledgerloom.operators.dimensions import added_members, build_dimension, kept_members, merged_ids, missing_member
 from ledgerloom.operators.fact import (
     LAYOUT_PARTITION,
     assign_payroll_ids,
     build_fact_rows,
+    dedupe_fact,
+    fill_lost_keys,
     layout_for_write,
     repoint,
 )
@@ -33,6 +35,7 @@ from ledgerloom.schema import (
     EMPLOYEE,
     LOCATION,
     MEMBER_DIMENSIONS,
+    MISSING_MEMBERS,
     RECEIVED_AT,
     SRC_FILE,
     TIME,
@@ -213,22 +216,50 @@ def layout_fact(wh: Warehouse) -> DataFrame:
     return fact
 
 
+def _merged_members(wh: Warehouse) -> tuple[DataFrame, dict[str, list[Part]]]:
+    """The fact pointed to the members that stay when repeated ones are merged, and those members' tables."""
+    fact, changes = wh.read(FACT), {}
+    for d in (AGENCY, TITLE, LOCATION, EMPLOYEE):
+        _, members = _persist(wh, f"{d.table}_merge", merged_ids(wh.read(d.table), d))
+        changes[d.table] = wh.write_table(d.table, kept_members(members, d))
+        fact = repoint(fact, members, d)
+    return fact, changes
+
+
 def conform_members(wh: Warehouse) -> DataFrame:
     """Merge members stored under several spellings or ids and point the fact to the ones that stay.
 
     Writes the four dimensions without the merged members and the repointed fact, publishes all five
     together and returns the fact.
     """
-    fact, changes = wh.read(FACT), {}
-    for d in (AGENCY, TITLE, LOCATION, EMPLOYEE):
-        _, members = _persist(wh, f"{d.table}_merge", merged_ids(wh.read(d.table), d))
-        changes[d.table] = wh.write_table(d.table, kept_members(members, d))
-        fact = repoint(fact, members, d)
+    fact, changes = _merged_members(wh)
     changes[FACT], out = _write_fact(wh, fact)
     wh.commit(changes)
     return out
 
 
+def repair(wh: Warehouse) -> DataFrame:
+    """Merge repeated members, give null and lost keys the dimension's missing member, drop repeated rows.
+
+    The missing member is the one without a name (or named ``Unknown``); it is added where a row needs it
+    and the dimension lacks it. Publishes the five dimensions and the fact together and returns the fact.
+    """
+    fact, changes = _merged_members(wh)
+    _, fact = _persist(wh, FACT, fact)
+    changes[TIME.table] = wh.write_table(TIME.table, wh.read(TIME.table))
+    for d in DIMENSIONS:
+        members = read_parts(wh.spark, d.table, changes[d.table])
+        missing_id, is_new = missing_member(members, d, wh.last_id(d.table) + 1)
+        mended = fill_lost_keys(fact, members, d, missing_id)
+        if is_new and not mended.where(F.col(d.id_column) == missing_id).isEmpty():
+            row = wh.spark.createDataFrame([(missing_id, *MISSING_MEMBERS[d.table])], members.schema)
+            changes[d.table] = changes[d.table] + wh.write_table(d.table, row)
+        fact = mended
+    changes[FACT], out = _write_fact(wh, dedupe_fact(fact))
+    wh.commit(changes)
+    return out
+
+
 def replace_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     parts, out = _write_fact(wh, fact)
     wh.commit({FACT: parts})

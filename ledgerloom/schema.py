@@ -240,6 +240,26 @@ TABLE_SCHEMAS = dict(
     cleaned_records=CLEAN_SCHEMA,
     loaded_extracts=LOADED_EXTRACTS_SCHEMA,
 )
+# The key of the member that stands for a missing value, by dimension.
+MISSING_MEMBERS = {
+    "dim_agency": (None,),
+    "dim_title": (UNKNOWN,),
+    "dim_location": (UNKNOWN,),
+    "dim_time": (None,),
+    "dim_employee": (UNKNOWN, UNKNOWN, None),
+}
+
+# Longest texts, in characters, that the warehouse tables hold in a relational database.
+COLUMN_LIMITS = {
+    ("dim_agency", "agency_name"): 255,
+    ("dim_title", "title_description"): 255,
+    ("dim_location", "borough"): 100,
+    ("dim_employee", "last_name"): 100,
+    ("dim_employee", "first_name"): 100,
+    ("fact_payroll", "pay_basis"): 50,
+    ("fact_payroll", "leave_status"): 100,
+}
+
 TABLE_IDS = {
     "fact_payroll": "payroll_id",
     "dim_agency": "agency_id",

@@ -27,21 +27,22 @@ PROFILES = [
     "spelling_variant_groups", "late_extracts", "reconcile_load_counts",
 ]
 AUDITS = ["audit_foreign_keys", "audit_primary_keys", "orphan_fact_rows", "fact_repeat_groups",
-          "reconcile_warehouse_years"]
+          "reconcile_warehouse_years", "suspect_pay_rates", "values_over_column_limit"]
 LOADS = [
     "dedupe_fact_payroll", "denormalize_payroll", "layout_fact_payroll", "load_summary", "publish_warehouse_snapshot",
     "stage_raw_extracts", "clean_records", "build_dim_agency", "build_dim_title", "build_dim_location",
     "build_dim_time", "build_dim_employee", "assign_payroll_ids", "load_fact_payroll", "build_warehouse",
     "load_dimensions", "merge_dimension_members", "upsert_dim_employee", "new_dimension_members",
     "append_fact_increment", "reload_fiscal_year", "rejected_payroll_rows",
-    "conform_warehouse_members",
+    "conform_warehouse_members", "repair_warehouse", "restore_start_dates", "employee_job_history", "payroll_change_drivers",
 ]
 
 
 def _job(name):
     for module in (reports, profiles, audits, loads):
-        if hasattr(module, name):
-            return getattr(module, name)
+        job = getattr(module, name, None)
+        if job is not None and job.__module__ == module.__name__:
+            return job
     raise KeyError(name)
 
 
