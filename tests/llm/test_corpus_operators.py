@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -220,6 +221,24 @@ def test_personal_data_is_confirmed(spark):
     assert not any(found[i][k.name] for i in (2, 3) for k in personal_data.KINDS)
 
 
+def test_personal_data_matches_plain_patterns(spark):
+    # Made-up texts of the characters that addresses and numbers are made of.
+    rng = random.Random(12)
+    parts = ["a.b@c.de", "@", ".", "x_", "10.0.0.1", "300.1.2.3.4", " ", "-", "+1 (212) 555-0100", "4111 1111 1111 1111", "7", "12", "é", "+49", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.choice([5, 40]))) for _ in range(150)]
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else (2 * int(c) - 9 * (c > "4")) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(n) <= 255 for n in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    want = {i: [[m.span() for m in re.finditer(p, t) if good(m[0])] for p, good in plain.values()] for i, t in enumerate(texts)}
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [[(s.start, s.end) for s in r[kind]] for kind in plain] for r in found} == want
+
+
 def test_personal_data_is_told_by_words_on_both_sides(spark):
     # Made-up data: the numbers are published examples.
     want = {
