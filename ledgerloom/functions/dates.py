@@ -43,8 +43,3 @@ def date_candidates(c: Column, formats=DATE_FORMATS) -> Column:
 def date_in_range(d: Column, earliest: dt.date = EARLIEST_DATE, latest: dt.date = LATEST_DATE) -> Column:
     """``d`` when it lies in the accepted range, else null."""
     return F.when(d.between(F.lit(earliest), F.lit(latest)), d)
-
-
-def date_key(c: Column) -> Column:
-    """ISO text of a date, or ``NaT`` when it is missing (the text form of an employee key)."""
-    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit("NaT"))

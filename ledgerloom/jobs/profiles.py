@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs.common import raw_rows, staged_rows
+from ledgerloom.jobs.common import fresh_warehouse, raw_rows, staged_rows
 from ledgerloom.operators import profiling as P
 from ledgerloom.operators.cleaning import load_stage_counts
+from ledgerloom.plans import warehouse as W
 
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +43,8 @@ def profile_by_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    return P.approx_profile_cardinality(staged_rows(spark, folder))
+    """Approximate distinct counts, joined from a stored profile of every arrival."""
+    return P.approx_cardinality(W.update_profiles(fresh_warehouse(spark, "profiles"), raw_rows(spark, folder)))
 
 
 def profile_raw_payroll(spark: SparkSession, folder: str) -> DataFrame:

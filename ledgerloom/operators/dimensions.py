@@ -23,11 +23,6 @@ def distinct_members(records: DataFrame, cols: list[str]) -> DataFrame:
     return records.select(*cols).distinct()
 
 
-def union_members(frames: list[DataFrame], cols: list[str]) -> DataFrame:
-    """Distinct union of the members found in several batches."""
-    return reduce(lambda a, b: a.unionByName(b), [f.select(*cols) for f in frames]).distinct()
-
-
 def _number(members: DataFrame, dim: Dimension, start: int = 1) -> DataFrame:
     return assign_dense_ids(members, member_order(dim), dim.id_column, start)
 
@@ -138,5 +133,4 @@ __all__ = [
     "added_members",
     "new_members",
     "new_members_long",
-    "union_members",
 ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
@@ -167,26 +167,43 @@ def employee_key(cols: list[str] = EMPLOYEE_KEY) -> Column:
     return F.when(any_present, F.struct(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols]))
 
 
-def approx_profile_cardinality(staged: DataFrame, columns: list[str] = CATEGORY_COLUMNS,
-                               rsd: float = 0.01) -> DataFrame:
-    """(column_name, approx_distinct) from HyperLogLog++ sketches, plus ``employee_key``.
+# Sketches of this size estimate to within about 1 % (one standard error).
+_SKETCH_LOG_SIZE = 14
 
-    Rows are unpivoted to (column_name, value) and grouped by column name, so each task keeps
-    one small sketch per column (relative standard error ``rsd``) and only those sketches are
-    shuffled. The employee tuple is compared through its JSON text, where a missing part is
+
+def profile_arrivals(staged: DataFrame) -> DataFrame:
+    """(src_file, received_at, column_name, rows, null_count, sketch) for each arrival and payload column, and
+    for ``employee_key``, the names and start date together.
+
+    ``sketch`` summarises the different values. Sketches of several arrivals can be joined, so an arrival
+    never has to be read again. The employee tuple is compared through its JSON text, where a missing part is
     left out, so (A, null) and (null, A) stay different.
     """
     key = employee_key()
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
-    pairs.append(F.struct(F.lit("employee_key").alias("column_name"),
-                          F.when(key.isNotNull(), F.to_json(key)).alias("value")))
-    long = staged.select(F.inline(F.array(*pairs)))
-    sketches = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n"))
-    # Every profiled column gets a row, even when the input has no rows at all.
-    names = staged.sparkSession.createDataFrame([(c,) for c in [*columns, "employee_key"]], "column_name string")
-    return names.join(F.broadcast(sketches), "column_name", "left").select(
-        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_distinct")
-    )
+    values = {c: F.col(c) for c in PAYLOAD_COLUMNS} | {"employee_key": F.when(key.isNotNull(), F.to_json(key))}
+    pairs = [F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in values.items()]
+    return staged.select(SRC_FILE, RECEIVED_AT, F.inline(F.array(*pairs))).groupBy(SRC_FILE, RECEIVED_AT, "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.hll_sketch_agg("value", _SKETCH_LOG_SIZE).alias("sketch"))
+
+
+def arrival_report(profiles: DataFrame) -> DataFrame:
+    """(src_file, received_at, column_name, rows, null_count, distinct_so_far) from stored arrival profiles.
+
+    ``distinct_so_far`` estimates the different values in this arrival and all earlier ones.
+    """
+    so_far = Window.partitionBy("column_name").orderBy(RECEIVED_AT, SRC_FILE).rowsBetween(Window.unboundedPreceding, 0)
+    return profiles.where("column_name <> 'employee_key'").select(
+        SRC_FILE, RECEIVED_AT, "column_name", "rows", "null_count",
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("distinct_so_far"))
+
+
+def approx_cardinality(profiles: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """(column_name, approx_distinct) over all stored arrival profiles, 0 where there are none."""
+    names = profiles.sparkSession.createDataFrame([(c,) for c in [*columns, "employee_key"]], "column_name string")
+    merged = profiles.groupBy("column_name").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    return names.join(merged, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("double").alias("approx_distinct"))
 
 
 def profile_by_fiscal_year(staged: DataFrame, column: str = "base_salary") -> DataFrame:

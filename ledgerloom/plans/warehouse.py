@@ -27,6 +27,7 @@ from ledgerloom.operators.fact import (
     repoint,
 )
 from ledgerloom.operators.joins import null_safe_join
+from ledgerloom.operators.profiling import profile_arrivals
 from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.plans.catalog import Part, Warehouse, partition_value, read_parts
 from ledgerloom.schema import (
@@ -48,6 +49,7 @@ STAGING = "staging_payroll"
 FACT = "fact_payroll"
 REGISTRY = "loaded_extracts"
 CLEANED = "cleaned_records"
+PROFILES = "arrival_profiles"
 
 
 def _persist(wh: Warehouse, name: str, df: DataFrame) -> tuple[list[Part], DataFrame]:
@@ -146,6 +148,16 @@ def new_arrivals(wh: Warehouse, raw: DataFrame) -> DataFrame:
                           right_keys=[SRC_FILE, RECEIVED_AT, "fiscal_year"]).drop("loaded_year")
 
 
+def update_profiles(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Profile the arrivals that have no stored profile yet; returns the profiles of all arrivals."""
+    fresh = raw
+    if PROFILES in wh.snapshot()[1]:
+        known = wh.read(PROFILES).select(SRC_FILE, RECEIVED_AT).distinct()
+        fresh = raw.join(known, [SRC_FILE, RECEIVED_AT], "left_anti")
+    wh.commit({}, appends={PROFILES: wh.write_table(PROFILES, profile_arrivals(stage_extracts(fresh)))})
+    return wh.read(PROFILES)
+
+
 def merged_dimensions(wh: Warehouse, records: DataFrame) -> tuple[dict[str, DataFrame], dict[str, list[Part]]]:
     """Merge the members of ``records`` into the current dimensions, keeping existing ids.
 

@@ -7,6 +7,7 @@ every key ever seen.
 """
 
 from ledgerloom.streaming.jobs import (
+    arrival_profile_stream,
     clean_records_stream,
     extract_stream,
     first_arrival_stream,
@@ -16,6 +17,7 @@ from ledgerloom.streaming.jobs import (
 )
 
 __all__ = [
+    "arrival_profile_stream",
     "clean_records_stream",
     "extract_stream",
     "first_arrival_stream",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.cleaning import add_derived, type_records
+from ledgerloom.operators.profiling import profile_arrivals
 from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.plans.catalog import Warehouse
 from ledgerloom.schema import MIN_BASE_SALARY, RAW_SCHEMA, RECORD_FIELDS, SRC_FILE, SRC_LINE
@@ -100,3 +101,18 @@ def yearly_payroll_stream(spark: SparkSession, landing: str, warehouse: str, che
 def read_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """The latest published yearly totals."""
     return Warehouse(spark, warehouse).read(TOTALS)
+
+
+def arrival_profile_stream(spark: SparkSession, landing: str, profiles: str, checkpoint: str,
+                           once: bool = True, files_per_trigger: int = BATCH_FILES) -> StreamingQuery:
+    """Store a profile of every arrival in the folder ``profiles`` as files land.
+
+    An arrival is read once, when it lands. A batch that is run again after a restart replaces what it
+    wrote before, so no arrival is lost or stored twice.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        profile_arrivals(batch).write.mode("overwrite").parquet(f"{profiles}/batch={batch_id}")
+
+    writer = stage_extracts(extract_stream(spark, landing, files_per_trigger)).writeStream.foreachBatch(store)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.option("checkpointLocation", checkpoint).start()

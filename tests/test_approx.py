@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs import profiles, reports
 from ledgerloom.jobs.common import table
 from ledgerloom.functions.text import canonical_text
+from ledgerloom.plans import warehouse as W
+from ledgerloom.plans.catalog import Warehouse
 
 
 def test_approx_cardinality_within_5_percent(spark, data_dir):
@@ -24,6 +26,19 @@ def test_approx_cardinality_within_5_percent(spark, data_dir):
         assert abs(approx[k] - n) <= 0.05 * n, k
 
 
+def test_stored_profiles_grow_by_new_arrivals_only(spark, data_dir, workdir):
+    raw = table(spark, f"{data_dir}/odd", "payroll_raw")
+    wh = Warehouse(spark, f"{workdir}/wh")
+    middle = raw.agg(F.median(F.unix_micros(F.col("received_at").cast("timestamp")))).first()[0]
+    early = raw.where(F.unix_micros(F.col("received_at").cast("timestamp")) <= middle)
+    first = W.update_profiles(wh, early).count()
+    both = W.update_profiles(wh, raw)
+    last = wh.read(W.PROFILES, wh.snapshot()[1][W.PROFILES][-1:])
+    assert 0 < first and 0 < last.count() == both.count() - first
+    assert both.where("column_name = 'borough'").agg(F.sum("rows")).first()[0] == raw.count()
+    assert W.update_profiles(wh, raw).count() == both.count()
+
+
 def test_approx_percentiles_rank_error(spark, data_dir):
     folder = f"{data_dir}/odd"
     got = {r.cleaned_basis: r for r in reports.approx_base_salary_percentiles(spark, folder).collect()}

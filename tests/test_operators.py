@@ -5,12 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import date_key
 from ledgerloom.operators import profiling as P
 from ledgerloom.operators import reports as R
 from ledgerloom.operators.aggregation import group_avg, group_sum, pivot_matrix, top_k
 from ledgerloom.operators.cleaning import type_records, typed_fields
-from ledgerloom.operators.dimensions import union_members
 from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.schema import FACT_SCHEMA, PAYLOAD_COLUMNS, RAW_SCHEMA, RECORD_FIELDS
@@ -79,10 +77,7 @@ def test_top_k_tie_at_rank_ten_and_orphans(spark):
     assert top == [f"AGENCY {i:02d}" for i in range(1, 11)]
 
 
-def test_union_group_and_pivot_helpers(spark):
-    a = spark.createDataFrame([("x",), (None,)], "v string")
-    b = spark.createDataFrame([("x",), ("y",), (None,)], "v string")
-    assert sorted(union_members([a, b], ["v"]).collect(), key=str) == sorted([("x",), ("y",), (None,)], key=str)
+def test_group_and_pivot_helpers(spark):
     df = spark.createDataFrame([("a", 2015, 1.0), ("a", 2016, 2.0), ("b", 2016, 3.0), (None, 2016, 4.0)],
                                "k string, y int, v double")
     assert {r.k: r.s for r in group_sum(df, [F.col("k")], F.col("v"), "s").collect()} == {"a": 3.0, "b": 3.0, None: 4.0}
@@ -94,13 +89,11 @@ def test_union_group_and_pivot_helpers(spark):
     assert [r.v for r in ranked.collect()] == [3.0, 2.0]
 
 
-def test_joins_and_keys(spark):
+def test_null_safe_joins(spark):
     left = spark.createDataFrame([("a", None), ("a", dt.date(2000, 1, 1)), ("b", None)], "n string, d date")
     right = spark.createDataFrame([("a", None, 1), ("a", dt.date(2000, 1, 1), 2)], "n string, d date, id int")
     joined = sorted((r.n, r.id) for r in null_safe_join(left, right, ["n", "d"], "left").collect() if r.id)
     assert joined == [("a", 1), ("a", 2)]
-    keys = spark.createDataFrame([(dt.date(2010, 7, 4),), (None,)], "d date").select(date_key(F.col("d"))).collect()
-    assert [r[0] for r in keys] == ["2010-07-04", "NaT"]
 
 
 def test_missing_payload_column_reads_null(spark):
