@@ -29,7 +29,7 @@ def test_empty_table_profiles(spark):
     assert (n.avg_value, n.min_value, n.max_value) == (0.0, None, None)
     assert P.profile_duplicates(staged).first()[0] == 0
     assert {r.inferred_type for r in P.profile_types(staged).collect()} == {"string"}
-    approx = {r.column_name: r.approx_distinct for r in P.approx_profile_cardinality(staged).collect()}
+    approx = {r.column_name: r.approx_distinct for r in P.approx_cardinality(P.profile_arrivals(staged)).collect()}
     assert len(approx) == 7 and set(approx.values()) == {0.0}
 
 
