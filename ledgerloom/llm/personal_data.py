@@ -99,6 +99,41 @@ KINDS = [
 ]
 BASE_KINDS = ("email", "ip", "card", "phone")
 _SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+# No kind has matches of fewer characters, so this many earlier matches fill the context before a span.
+_SHORTEST = 4
+_NEAR = CONTEXT_CHARS // _SHORTEST
+_BLOCK = 128
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out a single time however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _total(first: Column, last: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(F.sequence(first, last), F.lit(0), lambda total, i: total + value(i))
+
+
+def _located(matches: Column) -> Column:
+    """Spans of the matches, whose places are running totals of what each match moves on by.
+
+    Totals of whole blocks come first, so that a match adds up its own block only. An array that grows
+    match by match would be copied for each of them.
+    """
+    last = F.size(matches) - 1
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(last / _BLOCK).cast("int")), lambda b: _total(
+        b * _BLOCK, F.least(b * _BLOCK + _BLOCK - 1, last), lambda i: matches[i]["moved"]))
+
+    def span(match: Column, i: Column, begins: Column) -> Column:
+        block = F.floor(i / _BLOCK).cast("int")
+        end = begins[block] + _total(block * _BLOCK, i, lambda j: matches[j]["moved"])
+        near = F.transform(F.sequence(F.greatest(i - _NEAR, F.lit(0)), i), lambda j: F.concat(
+            matches[j]["gap"], F.when(j < i, matches[j]["value"]).otherwise("")))
+        return F.struct((end - F.length(match["value"])).alias("start"), end.alias("end"), match["value"].alias("value"),
+                        F.right(F.array_join(near, ""), F.lit(CONTEXT_CHARS)).alias("before"), match["after"].alias("after"))
+
+    begins = _once(blocks, lambda own: F.transform(own, lambda n, b: _total(F.lit(0), b, lambda i: own[i]) - n))
+    return _once(begins, lambda begins: F.transform(matches, lambda match, i: span(match, i, begins)))
 
 
 def _proposed(text: Column, kind: Kind) -> Column:
@@ -106,24 +141,16 @@ def _proposed(text: Column, kind: Kind) -> Column:
     # Three pieces in turn: text between matches, a match, and a copy of what follows it.
     ahead = rf"(?:{kind.pattern})(?=((?s:.{{0,{CONTEXT_CHARS}}})))"
     marked = F.regexp_replace(text, ahead, f"{_MARK}$0{_MARK}$1{_MARK}")
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("turn"), F.lit("").alias("value"), F.lit("").alias("before"),
-                     F.array().cast(_SPANS).alias("found"))
-
-    def step(seen: Column, piece: Column) -> Column:
-        copy = seen["turn"] == 2
-        span = F.struct((seen["at"] - F.length(seen["value"])).alias("start"), seen["at"].alias("end"), seen["value"].alias("value"),
-                        seen["before"].alias("before"), piece.alias("after"))
-        # The match itself joins the text before the next one only once its own span is made.
-        passed = F.when(copy, seen["value"]).when(seen["turn"] == 0, piece).otherwise("")
-        return F.struct(
-            (seen["at"] + F.when(copy, 0).otherwise(F.length(piece))).alias("at"), ((seen["turn"] + 1) % 3).alias("turn"),
-            F.when(seen["turn"] == 1, piece).otherwise("").alias("value"),
-            F.right(F.concat(seen["before"], passed), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.when(copy, F.concat(seen["found"], F.array(span))).otherwise(seen["found"]).alias("found"))
-
-    pieces = F.split(marked, _MARK, -1)
-    found = F.aggregate(pieces, start, step, lambda seen: seen["found"])
-    return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast(_SPANS))
+
+    def match(pieces: Column, i: Column) -> Column:
+        gap, value = pieces[3 * i], pieces[3 * i + 1]
+        return F.struct((F.length(gap) + F.length(value)).alias("moved"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("gap"),
+                        value.alias("value"), pieces[3 * i + 2].alias("after"))
+
+    matches = _once(F.split(marked, _MARK, -1), lambda pieces: F.when(F.size(pieces) > 1, F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(pieces) / 3).cast("int") - 1), lambda i: match(pieces, i))))
+    found = _once(matches, lambda matches: F.when(matches.isNotNull(), _located(matches)))
+    return F.when(text.rlike(kind.hint), F.coalesce(found, F.array().cast(_SPANS))).otherwise(F.array().cast(_SPANS))
 
 
 def _confirmed(text: Column, kind: Kind) -> Column:

@@ -239,6 +239,13 @@ def test_personal_data_matches_plain_patterns(spark):
     assert {r.doc_id: [[(s.start, s.end) for s in r[kind]] for kind in plain] for r in found} == want
 
 
+def test_a_text_of_many_addresses_is_searched_whole(spark):
+    # Made-up addresses, enough of them that time growing with their square would show.
+    text = " ".join(f"\u00e9 u{i}@example.org" for i in range(100_000))
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().email
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer(r"u[0-9]+@example\.org", text)]
+
+
 def test_personal_data_is_told_by_words_on_both_sides(spark):
     # Made-up data: the numbers are published examples.
     want = {
