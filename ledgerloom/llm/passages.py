@@ -9,13 +9,16 @@ all their words. Every shared passage is a chain of such windows, so none is mis
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.text import words_of
+from ledgerloom.llm.text import WORD_PATTERN, words_of
+from ledgerloom.operators.joins import null_safe_join
 from ledgerloom.plans.workspace import materialize
 
 MIN_WORDS = 50
@@ -85,13 +88,9 @@ def _windows(frames):
             yield pd.DataFrame({"run": runs[start], "whole": whole[start], "doc_id": doc_id, "start": start})
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per passage of at least ``MIN_WORDS`` words that another document holds too: ``doc_id``,
-    ``start`` and ``end`` in words, ``n_words``, and ``other_id``, a document that shares it.
-
-    Overlapping matches are joined. Null and short texts have no passages, rows with a null id are passed over, and rows that
-    repeat an id are one document.
-    """
+def _shared_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id`` and ``start`` of every window that several documents hold; ``a`` and ``b`` are the smallest
+    and largest id among them."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),
                                                          F.col(text_col).alias("text"))
     places = materialize(texts.mapInPandas(_retain, "gram long, at int, doc_id long"), "retained-positions")
@@ -100,14 +99,61 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     windows = materialize(texts.join(wanted, "doc_id").mapInPandas(
         _windows, "run long, whole long, doc_id long, start int"), "windows")
     holders = windows.groupBy("run", "whole").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    shared = windows.join(holders, ["run", "whole"]).select(
-        "doc_id", "start", F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
+    return windows.join(holders, ["run", "whole"]).select("doc_id", "start", "a", "b")
 
+
+def _joined(windows: DataFrame) -> DataFrame:
+    """Passages made of windows that overlap or touch, with the smallest ``other_id`` of each."""
     by_start = Window.partitionBy("doc_id").orderBy("start")
     apart = F.when(F.col("start") - F.lag("start").over(by_start) <= MIN_WORDS, 0).otherwise(1)
     return (
-        shared.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(by_start))
+        windows.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(by_start))
         .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), (F.max("start") + MIN_WORDS).alias("end"),
                                           F.min("other_id").alias("other_id"))
-        .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
     )
+
+
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per passage of at least ``MIN_WORDS`` words that other documents hold too: ``doc_id``, ``start``
+    and ``end`` in words, ``n_words``, and ``other_id``, a document that shares the passage or part of it.
+
+    Overlapping matches are joined. Null and short texts have no passages, rows with a null id are passed over, and rows that
+    repeat an id are one document.
+    """
+    other = F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other_id")
+    return _joined(_shared_windows(docs, id_col, text_col).select("doc_id", "start", other)).select(
+        "doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
+
+
+def cut_words(text: str | None, removed) -> str | None:
+    """The text without the words in these spans; the space around them stays."""
+    if text is None or removed is None:
+        return text
+    words = [word.span() for word in re.finditer(WORD_PATTERN, text)]
+    at, parts = 0, []
+    for span in removed:
+        parts.append(text[at:words[span["start"]][0]])
+        at = words[span["end"] - 1][1]
+    return "".join([*parts, text[at:]])
+
+
+def drop_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All documents, without the passages that a document with a smaller id holds too.
+
+    Every word that is cut still stands in a document with a smaller id. The column ``removed`` has the
+    ``start`` and ``end`` of the cut passages, in words of the original text, and is null where none was cut;
+    a column of that name is replaced. No document is dropped. Null texts stay null, and texts whose id is
+    null or repeated stay whole.
+    """
+    later = _joined(_shared_windows(docs, id_col, text_col).where("doc_id > a").select(
+        "doc_id", "start", F.col("a").alias("other_id")))
+    single = docs.groupBy(F.col(id_col).cast("long").alias("doc_id")).count().where("count = 1").select("doc_id")
+    gone = later.join(single, "doc_id").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(text, removed) for text, removed in zip(texts, spans)], dtype=object)
+
+    return null_safe_join(docs.drop("removed"), gone, [id_col], "left", right_keys=["doc_id"]).withColumn(
+        text_col, cut(F.col(text_col), F.col("removed")))

@@ -163,6 +163,29 @@ def test_every_shared_passage_is_found_whole(spark):
     assert want and {(r.doc_id, at) for r in found for at in range(r.start, r.end)} == want
 
 
+def test_one_copy_of_every_shared_passage_stays(spark):
+    rng = random.Random(33)
+    pieces = [_words(60 + i, 23).split() for i in range(14)]
+    texts = {i: [w for _ in range(9) for w in rng.choice(pieces)] for i in range(40)}
+    first = {}
+    for i, words in texts.items():
+        for at in range(len(words) - 49):
+            first.setdefault(tuple(words[at:at + 50]), i)
+    gone = {i: {at + k for at in range(len(words) - 49) if first[tuple(words[at:at + 50])] < i for k in range(50)}
+            for i, words in texts.items()}
+    assert any(gone.values())
+    # Texts without an id of their own stay whole, though other documents hold their words.
+    whole = [(None, " ".join(texts[0])), (90, " ".join(texts[0])), (90, " ".join(texts[1])), (91, None), (92, "")]
+    docs = spark.createDataFrame([(i, "\n".join(words), "x") for i, words in texts.items()] + [(*row, "x") for row in whole],
+                                 "doc_id long, text string, removed string").repartition(4)
+    cut = passages.drop_shared_passages(docs).collect()
+    left = {i: [w for k, w in enumerate(words) if k not in gone[i]] for i, words in texts.items()}
+    assert {r.doc_id: r.text.split() for r in cut if r.doc_id in texts} == left
+    assert {r.doc_id: {k for a, b in r.removed or [] for k in range(a, b)} for r in cut if r.doc_id in texts} == gone
+    key = lambda row: (row[0] or 0, row[1] or "")
+    assert sorted([(r.doc_id, r.text) for r in cut if r.doc_id not in texts], key=key) == sorted(whole, key=key)
+
+
 def test_repeated_paragraphs_match_a_plain_search(spark):
     rng = random.Random(31)
     pool = [_words(80 + i, rng.choice([1, 3, 8, 25])) for i in range(14)]
