@@ -12,6 +12,7 @@ from ledgerloom.streaming.jobs import (
     extract_stream,
     first_arrival_stream,
     ingest_stream,
+    read_first_arrivals,
     read_totals,
     yearly_payroll_stream,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "extract_stream",
     "first_arrival_stream",
     "ingest_stream",
+    "read_first_arrivals",
     "read_totals",
     "yearly_payroll_stream",
 ]

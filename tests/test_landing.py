@@ -7,7 +7,11 @@ import time
 from ledgerloom.operators.profiling import late_arrivals
 from ledgerloom.schema import RAW_SCHEMA
 from ledgerloom.sources import read_extract_csv
-from ledgerloom.streaming import ingest_stream
+from ledgerloom.streaming import (
+    first_arrival_stream,
+    ingest_stream,
+    read_first_arrivals,
+)
 
 
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -18,8 +22,8 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
         ("a.csv", "2019", "ROE", "PARKS, CITY"), ("b.csv", "2020", "DOE", None), ("b.csv", "2021", "POE", None)]
 
 
-def _land(spark, folder, name):
-    row = {f.name: None for f in RAW_SCHEMA.fields} | {"src_file": name, "src_line": 2, "received_at": dt.datetime(2020, 1, 1)}
+def _land(spark, folder, name, **values):
+    row = {f.name: None for f in RAW_SCHEMA.fields} | {"src_file": name, "src_line": 2, "received_at": dt.datetime(2020, 1, 1)} | values
     spark.createDataFrame([tuple(row.values())], RAW_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -36,6 +40,19 @@ def test_files_with_old_modification_times_are_ingested(spark, workdir):
     assert sorted(r.src_file for r in spark.read.parquet(sink).collect()) == ["new.csv", "old.csv"]
 
 
+def test_many_arrivals_in_one_batch_keep_the_first_copy(spark, workdir):
+    landing, sink, checkpoint = (f"{workdir}/{x}" for x in ("landing", "sink", "checkpoint"))
+    for day in (3, 1, 2):
+        _land(spark, landing, "a.csv", received_at=dt.datetime(2020, 1, day))
+    query = first_arrival_stream(spark, landing, sink, checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    _land(spark, landing, "a.csv", received_at=dt.datetime(2020, 1, 4))
+    _land(spark, landing, "a.csv", received_at=dt.datetime(2020, 1, 4), src_line=3)
+    first_arrival_stream(spark, landing, sink, checkpoint).awaitTermination()
+    assert sorted((r.src_line, r.received_at.day) for r in read_first_arrivals(spark, sink).collect()) == [(2, 1), (3, 4)]
+
+
 def test_years_beyond_timestamps_have_no_lateness(spark):
     raw = spark.createDataFrame(
         [("a.csv", dt.datetime(2021, 7, 1), "9999999"), ("b.csv", dt.datetime(2021, 7, 1), "2019")],
