@@ -177,14 +177,16 @@ def profile_arrivals(staged: DataFrame) -> DataFrame:
 
     ``sketch`` summarises the different values. Sketches of several arrivals can be joined, so an arrival
     never has to be read again. The employee tuple is compared through its JSON text, where a missing part is
-    left out, so (A, null) and (null, A) stay different.
+    left out, so (A, null) and (null, A) stay different. Rows are grouped as they are, not column by column.
     """
     key = employee_key()
     values = {c: F.col(c) for c in PAYLOAD_COLUMNS} | {"employee_key": F.when(key.isNotNull(), F.to_json(key))}
-    pairs = [F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in values.items()]
-    return staged.select(SRC_FILE, RECEIVED_AT, F.inline(F.array(*pairs))).groupBy(SRC_FILE, RECEIVED_AT, "column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.hll_sketch_agg("value", _SKETCH_LOG_SIZE).alias("sketch"))
+    wide = staged.select(SRC_FILE, RECEIVED_AT, *[value.alias(name) for name, value in values.items()]).groupBy(
+        SRC_FILE, RECEIVED_AT).agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
+            F.lit(name).alias("column_name"), F.count_if(F.col(name).isNull()).alias("null_count"),
+            F.hll_sketch_agg(name, _SKETCH_LOG_SIZE).alias("sketch")).alias(name) for name in values])
+    return wide.select(SRC_FILE, RECEIVED_AT, "rows", F.inline(F.array(*values))).select(
+        SRC_FILE, RECEIVED_AT, "column_name", "rows", "null_count", "sketch")
 
 
 def arrival_report(profiles: DataFrame) -> DataFrame:

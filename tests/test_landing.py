@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import time
 
-from ledgerloom.operators.profiling import late_arrivals
+from ledgerloom.operators.profiling import approx_cardinality, late_arrivals, profile_arrivals
 from ledgerloom.schema import RAW_SCHEMA
 from ledgerloom.sources import read_extract_csv
 from ledgerloom.streaming import (
@@ -53,6 +53,13 @@ def test_many_arrivals_in_one_batch_keep_the_first_copy(spark, workdir):
     assert sorted((r.src_line, r.received_at.day) for r in read_first_arrivals(spark, sink).collect()) == [(2, 1), (3, 4)]
 
 
+def test_arrivals_are_profiled_without_a_row_for_each_value(spark):
+    rows = spark.createDataFrame([], RAW_SCHEMA)
+    plan = profile_arrivals(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Generate") < plan.index("Aggregate")
+    assert {r.approx_distinct for r in approx_cardinality(profile_arrivals(rows)).collect()} == {0.0}
+
+
 def test_years_beyond_timestamps_have_no_lateness(spark):
     raw = spark.createDataFrame(
         [("a.csv", dt.datetime(2021, 7, 1), "9999999"), ("b.csv", dt.datetime(2021, 7, 1), "2019")],
