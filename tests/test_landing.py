@@ -4,10 +4,13 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from ledgerloom.operators.profiling import approx_cardinality, late_arrivals, profile_arrivals
 from ledgerloom.schema import RAW_SCHEMA
 from ledgerloom.sources import read_extract_csv
 from ledgerloom.streaming import (
+    clean_records_stream,
     first_arrival_stream,
     ingest_stream,
     read_first_arrivals,
@@ -53,6 +56,17 @@ def test_many_arrivals_in_one_batch_keep_the_first_copy(spark, workdir):
     assert sorted((r.src_line, r.received_at.day) for r in read_first_arrivals(spark, sink).collect()) == [(2, 1), (3, 4)]
 
 
+@pytest.mark.parametrize("start", [clean_records_stream])
+def test_seen_records_are_kept_on_disk(spark, workdir, start):
+    _land(spark, f"{workdir}/landing", "a.csv", base_salary="100", regular_hours="0")
+    _land(spark, f"{workdir}/landing", "b.csv", base_salary="$100.00", regular_hours="-0")
+    query = start(spark, f"{workdir}/landing", f"{workdir}/sink", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    seen = [s for p in query.recentProgress for s in p["stateOperators"] if s["operatorName"] == "dedupe"]
+    assert seen and all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in seen)
+    assert seen[-1]["numRowsTotal"] == 1
+
+
 def test_arrivals_are_profiled_without_a_row_for_each_value(spark):
     rows = spark.createDataFrame([], RAW_SCHEMA)
     plan = profile_arrivals(rows)._jdf.queryExecution().optimizedPlan().toString()
