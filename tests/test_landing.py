@@ -14,6 +14,7 @@ from ledgerloom.streaming import (
     first_arrival_stream,
     ingest_stream,
     read_first_arrivals,
+    yearly_payroll_stream,
 )
 
 
@@ -56,7 +57,7 @@ def test_many_arrivals_in_one_batch_keep_the_first_copy(spark, workdir):
     assert sorted((r.src_line, r.received_at.day) for r in read_first_arrivals(spark, sink).collect()) == [(2, 1), (3, 4)]
 
 
-@pytest.mark.parametrize("start", [clean_records_stream])
+@pytest.mark.parametrize("start", [clean_records_stream, yearly_payroll_stream])
 def test_seen_records_are_kept_on_disk(spark, workdir, start):
     _land(spark, f"{workdir}/landing", "a.csv", base_salary="100", regular_hours="0")
     _land(spark, f"{workdir}/landing", "b.csv", base_salary="$100.00", regular_hours="-0")
