@@ -45,9 +45,13 @@ def job_history(records: DataFrame) -> DataFrame:
         F.sum("paid").cast("double").alias("total_paid")).drop("run")
 
 
-# For each agency and year: pay of employees new to it, of those gone, and the change for those who stayed.
+# For each agency and year: pay of employees new to it, of those gone, and the change for those who stayed. The
+# years on record come from the few pairs of agency and year, so that no task holds all employees for them.
 PAYROLL_CHANGE = """
-WITH paid AS (
+WITH years AS (
+  SELECT DISTINCT t.fiscal_year FROM (SELECT DISTINCT agency_id, time_id FROM {fact_payroll}) p
+  JOIN {dim_agency} a ON a.agency_id = p.agency_id JOIN {dim_time} t ON t.time_id = p.time_id
+), paid AS (
   SELECT agency_id, time_id, employee_id, sum(regular_gross_paid + total_ot_paid + total_other_pay) AS pay
   FROM {fact_payroll} GROUP BY ALL
 ), named AS (
@@ -55,8 +59,8 @@ WITH paid AS (
   FROM paid p JOIN {dim_agency} a ON a.agency_id = p.agency_id JOIN {dim_time} t ON t.time_id = p.time_id
   WHERE t.fiscal_year IS NOT NULL GROUP BY ALL
 ), sides AS (
-  SELECT fiscal_year, cleaned_agency, employee_id, pay AS now, NULL AS before FROM named
-  UNION ALL SELECT fiscal_year + 1, cleaned_agency, employee_id, NULL, pay FROM named
+  SELECT cleaned_agency, employee_id, stack(2, fiscal_year, pay, NULL, fiscal_year + 1, NULL, pay) AS (fiscal_year, now, before)
+  FROM named
 ), both AS (
   SELECT fiscal_year, cleaned_agency, employee_id, sum(now) AS now, sum(before) AS before FROM sides GROUP BY ALL
 )
@@ -67,6 +71,6 @@ SELECT fiscal_year, cleaned_agency,
   CAST(coalesce(sum(now - before) FILTER (WHERE employee_id IS NOT NULL), 0) AS double) AS stayed_change,
   CAST(coalesce(sum(coalesce(now, 0) - coalesce(before, 0)) FILTER (WHERE employee_id IS NULL), 0) AS double) AS unknown_change
 FROM both
-WHERE fiscal_year IN (SELECT fiscal_year FROM named) AND fiscal_year - 1 IN (SELECT fiscal_year FROM named)
+WHERE fiscal_year IN (SELECT fiscal_year FROM years) AND fiscal_year - 1 IN (SELECT fiscal_year FROM years)
 GROUP BY fiscal_year, cleaned_agency
 """
