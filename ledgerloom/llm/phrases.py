@@ -175,6 +175,12 @@ def _summed(frames: list[DataFrame], min_count: int) -> DataFrame:
     return rows.groupBy(_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
+def one_part_a_core(shards: DataFrame) -> DataFrame:
+    """The shards in no more parts than there are cores. Every part returns a count of its own for each phrase,
+    so more parts for more texts would multiply the rows to add up."""
+    return shards.coalesce(shards.sparkSession.sparkContext.defaultParallelism)
+
+
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, lang_col: str = "lang", text_col: str = "text",
                   block_phrases: int = BLOCK_PHRASES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All phrases of up to ``MAX_WORDS`` words that occur ``min_count`` times in a language.
@@ -200,7 +206,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, lang_col: str = "
     longer = _summed([shards.mapInPandas(_longer(trie, block, blocks), _COUNTED)
                       for trie, _, block, blocks in _tries(pairs, block_phrases)], min_count)
     candidates = materialize(pairs.unionByName(longer), "candidate-phrases")
-    found = _summed([shards.mapInPandas(_count(trie, phrases), _COUNTED)
+    found = _summed([one_part_a_core(shards).mapInPandas(_count(trie, phrases), _COUNTED)
                      for trie, phrases, _, _ in _tries(candidates, block_phrases)], min_count)
     words = F.filter(F.array(_COLUMNS), lambda w: w >= 0)
     phrases = found.select(words.alias("words"), F.col("n").alias("f")).unionByName(

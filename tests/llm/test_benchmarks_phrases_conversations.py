@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import conversation_trie, decontamination, phrases
 from ledgerloom.llm.double_array import DoubleArray
@@ -157,3 +158,9 @@ def test_conversation_tree_matches_a_plain_one(spark, coalesce):
     assert Counter(tuple(r) for r in conversation_trie.prefix_trie(turns, also).collect()) == _plain_trie(want)
     assert conversation_trie.prefix_trie(turns.limit(0)).count() == 0
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_phrase_counts_come_in_no_more_parts_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = phrases.one_part_a_core(spark.range(0, 1000, 1, 5 * cores)).select(F.spark_partition_id().alias("part"))
+    assert parts.distinct().count() == cores
