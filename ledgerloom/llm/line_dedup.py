@@ -1,9 +1,10 @@
 """Remove paragraphs that an earlier document, or an earlier place in the same one, already holds.
 
-A paragraph is made of whole lines: from every line on, as many as it takes to reach ``MIN_WORDS`` words.
-So every line is compared, a short one together with its neighbours, and a short line that recurs between
-different neighbours stays. The last lines of a text form a paragraph with those before them, and a
-shorter text is one paragraph.
+Lines are cut after their sentences, so that a passage is also found in the middle of a longer line. A
+paragraph is made of whole sentences: from every one on, as many as it takes to reach ``MIN_WORDS`` words.
+So every sentence is compared, a short one together with its neighbours, and a short one that recurs between
+different neighbours stays. The last sentences of a text form a paragraph with those before them, and a
+shorter text is one paragraph. A line without sentence ends counts as one sentence.
 
 Paragraphs are compared by a 128-bit digest of their words with A-Z lower-cased, so spacing, line ends and
 ASCII case don't matter. Of all places with one digest the first by document id and start stays.
@@ -11,6 +12,8 @@ ASCII case don't matter. Of all places with one digest the first by document id
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -23,27 +26,38 @@ from ledgerloom.plans.workspace import materialize
 MIN_WORDS = 20
 # Places of one frequent paragraph are dealt to up to this many tasks.
 _SHARDS = 32
+# White space after a sentence, where the line goes on.
+_SENTENCE_GAP = re.compile(r"""(?<=[.!?])["')\]»”’]*([ \t\v\f\r]+)(?=[^ \t\v\f\r])""")
+
+
+def sentences(text: str) -> list[tuple[int, int, list[bytes]]]:
+    """Start, end and words of every sentence that has words; none goes beyond its line."""
+    found, start = [], 0
+    for line in text.split("\n"):
+        at = 0
+        for end, after in [*(gap.span(1) for gap in _SENTENCE_GAP.finditer(line)), (len(line), 0)]:
+            if words := folded_words(line[at:end]):
+                found.append((start + at, start + end, words))
+            at = after
+        start += len(line) + 1
+    return found
 
 
 def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes]]]:
-    """Start, end (code points, without the last line feed) and words of every paragraph."""
-    lines, start = [], 0
-    for line in (text or "").split("\n"):
-        if words := folded_words(line):
-            lines.append((start, start + len(line), words))
-        start += len(line) + 1
+    """Start, end (code points, without the white space after it) and words of every paragraph."""
+    parts = sentences(text or "")
     spans, after, n_words = [], 0, 0
-    for first, (_, _, words) in enumerate(lines):
-        while n_words < min_words and after < len(lines):
-            n_words += len(lines[after][2])
+    for first, (_, _, words) in enumerate(parts):
+        while n_words < min_words and after < len(parts):
+            n_words += len(parts[after][2])
             after += 1
         if n_words < min_words:
             break
         spans.append((first, after))
         n_words -= len(words)
-    if lines and (not spans or spans[-1][1] < len(lines)):
-        spans.append((spans[-1][0] if spans else 0, len(lines)))
-    return [(lines[a][0], lines[b - 1][1], [w for _, _, words in lines[a:b] for w in words]) for a, b in spans]
+    if parts and (not spans or spans[-1][1] < len(parts)):
+        spans.append((spans[-1][0] if spans else 0, len(parts)))
+    return [(parts[a][0], parts[b - 1][1], [w for _, _, words in parts[a:b] for w in words]) for a, b in spans]
 
 
 def _digests(min_words: int):
@@ -84,7 +98,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
                         text_col: str = "text") -> DataFrame:
     """All documents with their repeated paragraphs cut out of the text, but for the first place of each.
 
-    The column ``removed`` tells where the cut lines lay in the original text, null where none did; a column
+    The column ``removed`` tells where the cut sentences lay in the original text, null where none did; a column
     of that name is replaced. Null texts stay null, and no document is dropped.
     """
     gone = repeated_lines(docs, min_words, id_col, text_col).where("NOT kept").groupBy("doc_id").agg(

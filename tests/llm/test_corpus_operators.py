@@ -215,6 +215,19 @@ def test_repeated_paragraphs_match_a_plain_search(spark):
     assert lines(cut) == lines(texts)
 
 
+def test_passages_within_longer_lines_are_found(spark):
+    # Made-up prose: one passage of five sentences, put between the words of other texts' lines.
+    passage = " ".join(f"{_words(200 + i, 12)}." for i in range(5))
+    texts = [f"{_words(210 + i, 30)} {passage} {_words(220 + i, 40)}. {_words(230 + i, 9)}" for i in range(3)] + [_words(240, 90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert {r.doc_id: r.kept for r in found.collect()} == {0: True, 1: False, 2: False}
+    cut = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    # The first sentence goes on from the words before it, so it is not the same.
+    shared = passage.split(". ", 1)[1] + " "
+    assert cut == {i: t if i in (0, 3) else t.replace(shared, "") for i, t in enumerate(texts)}
+
+
 def test_language_model_is_a_distribution_that_beats_word_counts(docs, spark, empty):
     model = language_model.train_model(docs)
     got = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
