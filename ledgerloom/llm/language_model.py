@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.text import folded_words
 from ledgerloom.plans.workspace import materialize, new_run_folder
 
-SHARD_BYTES = 24_000_000  # of text, about four million words
+SHARD_BYTES = 12_000_000  # of text, about two million words; one task merges a shard in memory
 BLOCK_TOKENS = 1_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(32)
@@ -150,11 +150,13 @@ def _merge_counts(folder: str, shards: int):
             return _frame([(kind, shard, keys.tobytes(), counts.tobytes(), None)])
         _write(folder, f"pairs-{shard}", keys)
         _write(folder, f"pair-counts-{shard}", counts[0].astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
-        n = counts[0]
-        first, by_first = _merge(keys >> _HIGH, np.stack([n, n == 1, n == 2, n >= 3]).astype(np.int64))
-        second, by_second = _merge(keys & _LOW, np.ones((1, len(keys)), np.int64))
+        n, first = counts[0], keys >> _HIGH  # sorted, as the pairs are
+        starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
+        first = first[starts]
+        by_first = np.stack([np.add.reduceat(x, starts, dtype=np.int64) for x in (n, n == 1, n == 2, n >= 3)])
+        second, by_second = np.unique(keys & _LOW, return_counts=True)
         return _frame([*_blocks(_CONTEXTS, first, by_first, _word_shard(first, shards)),
-                       *_blocks(_FOLLOWS, second, by_second, _word_shard(second, shards)),
+                       *_blocks(_FOLLOWS, second, by_second[None], _word_shard(second, shards)),
                        (_PAIRS, shard, b"", b"", _tally(n))])
 
     return merge
@@ -234,8 +236,9 @@ class _Arrays(dict):
 def _look_up(arrays: _Arrays, kind: str, keys: np.ndarray, shard: np.ndarray, columns: int) -> np.ndarray:
     """The stored counts of sorted distinct keys, 0 where there are none."""
     out = np.zeros((len(keys), columns), np.int64)
-    for one in np.unique(shard):
-        own = np.flatnonzero(shard == one)
+    order = np.argsort(shard, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        one = shard[own[0]]
         known = arrays[f"{kind}s-{one}"]
         if known is None or not len(known):
             continue

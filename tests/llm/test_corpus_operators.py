@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -228,6 +229,17 @@ def test_passages_within_longer_lines_are_found(spark):
     assert cut == {i: t if i in (0, 3) else t.replace(shared, "") for i, t in enumerate(texts)}
 
 
+def test_a_full_shard_of_word_pairs_is_merged_in_little_memory(tmp_path):
+    rng = np.random.default_rng(5)
+    blocks = [np.unique(rng.integers(0, 1 << 63, language_model.SHARD_BYTES // 60, dtype=np.uint64)) for _ in range(10)]
+    group = language_model._frame([(1, 0, k.tobytes(), np.ones(len(k), np.int64).tobytes(), None) for k in blocks])
+    tracemalloc.start()
+    language_model._merge_counts(str(tmp_path), 40)(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 450_000_000
+
+
 def test_language_model_is_a_distribution_that_beats_word_counts(docs, spark, empty):
     model = language_model.train_model(docs)
     got = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
