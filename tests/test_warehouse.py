@@ -15,7 +15,7 @@ from ledgerloom.operators.identity import assign_dense_ids
 from ledgerloom.operators.staging import stage_extracts
 from ledgerloom.plans import warehouse as W
 from ledgerloom.plans.catalog import Part, Warehouse, partition_value, seed_warehouse
-from ledgerloom.schema import DIMENSIONS, EMPLOYEE, TABLE_IDS, WAREHOUSE_TABLES
+from ledgerloom.schema import DIMENSIONS, EMPLOYEE, FACT_SCHEMA, TABLE_IDS, WAREHOUSE_TABLES
 from ledgerloom.sources.tables import read_folder_table, table_path
 
 
@@ -55,6 +55,22 @@ def test_payroll_ids_do_not_depend_on_input_order(spark, raw):
     assert build(raw.repartition(2)) == build(raw.repartition(9).orderBy(F.rand(3)))
 
 
+def test_rows_are_computed_once_to_be_numbered(spark):
+    """Fact rows come from joins with every dimension, which numbering must not repeat."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA if f.name not in ("payroll_id", "employee_id")]
+    rows = spark.range(200).select(counted("id").alias("employee_id"), *blank)
+    numbered = assign_payroll_ids(rows, start=11)
+    assert computed.value == 200
+    assert sorted((r.payroll_id, r.employee_id) for r in numbered.collect()) == [(i + 11, i) for i in range(200)]
+
+
 def test_rejected_plus_clean_equals_raw(raw):
     staged = stage_extracts(raw)
     assert clean_records(staged).count() + rejected_rows(staged).count() == raw.count()
